@@ -27,6 +27,32 @@ NUMERIC_TYPES = (
 )
 
 
+# Schema of a monthly trip delivery as received, declared for streaming reads.
+RAW_SCHEMA = T.StructType(
+    [
+        T.StructField("VendorID", T.IntegerType()),
+        T.StructField("tpep_pickup_datetime", T.TimestampNTZType()),
+        T.StructField("tpep_dropoff_datetime", T.TimestampNTZType()),
+        T.StructField("passenger_count", T.LongType()),
+        T.StructField("trip_distance", T.DoubleType()),
+        T.StructField("RatecodeID", T.LongType()),
+        T.StructField("store_and_fwd_flag", T.StringType()),
+        T.StructField("PULocationID", T.IntegerType()),
+        T.StructField("DOLocationID", T.IntegerType()),
+        T.StructField("payment_type", T.LongType()),
+        T.StructField("fare_amount", T.DoubleType()),
+        T.StructField("extra", T.DoubleType()),
+        T.StructField("mta_tax", T.DoubleType()),
+        T.StructField("tip_amount", T.DoubleType()),
+        T.StructField("tolls_amount", T.DoubleType()),
+        T.StructField("improvement_surcharge", T.DoubleType()),
+        T.StructField("total_amount", T.DoubleType()),
+        T.StructField("congestion_surcharge", T.DoubleType()),
+        T.StructField("Airport_fee", T.DoubleType()),
+    ]
+)
+
+
 class SchemaError(ValueError):
     """A delivery lacks a required column or holds one in an unusable type."""
 
