@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from tripmart.config import ALL_MONTHS, DEFAULT_RULES, DROPOFF, MONTH, PICKUP, TripRules
 from tripmart.functions import features
 from tripmart.functions.features import month_key
-from tripmart.operators import approx, insights, marts, quality, reports, revisions
+from tripmart.operators import approx, graph, insights, learning, marts, quality, reports, revisions
 from tripmart.operators.ingest import ingest_summary, stamp
 from tripmart.sources.raw import read_raw, read_unified, schema_report, source_name
 from tripmart.sources.tables import months_present
+from tripmart.sources.workspace import new_workspace
 
 # The two monthly deliveries the default rules cover, and the later revision of February.
 DELIVERIES = ("yellow_2024_01", "yellow_2024_02")
@@ -350,3 +351,24 @@ def heavy_hitter_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpis_sampled(spark: SparkSession, folder: str, rate: float = 0.1) -> DataFrame:
     return approx.sampled_kpis(silver(spark, folder), rate)
+
+
+# ----------------------------------------------------------- graph and models
+
+
+def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.flow_rank(silver(spark, folder))
+
+
+def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.zone_demand_clusters(silver(spark, folder))
+
+
+def fare_estimate_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fare model trained before 22 February and scored after it; the model is saved first."""
+    model_path = f"{new_workspace(spark, 'fare-model')}/model"
+    return learning.fare_model_report(silver(spark, folder), model_path)
+
+
+def demand_forecast_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.demand_forecast(silver(spark, folder))
