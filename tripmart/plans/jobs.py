@@ -11,6 +11,8 @@ a retried task recomputes from the staged copy.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from decimal import ROUND_HALF_UP, Decimal
 from collections.abc import Sequence
 import uuid
 from dataclasses import dataclass, field, replace
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.config import DEFAULT_RULES, GOLD_TABLES, MONTH, TripRules
+from tripmart.functions.exact import exact_sum, value_count
 from tripmart.operators import marts, quality
 from tripmart.operators.ingest import stamp
 from tripmart.sources.raw import assert_loadable, conform_columns, read_raw, source_name
@@ -28,6 +31,7 @@ from tripmart.sources.tables import (
     read_by_month,
     read_gold,
     replace_months,
+    stored_schema,
     write_by_month,
     write_gold,
 )
@@ -138,7 +142,7 @@ def replace_delivery(
     merged = kept.unionByName(stamped.select(*current.columns))
     obs = Observation("replace")
     write_by_month(merged.observe(obs, F.count_if(names == revised_name).alias("revised_rows")), staging_path)
-    staged = read_by_month(spark, staging_path)
+    staged = read_by_month(spark, staging_path, stored_schema(merged))
     replace_months(staged, bronze_path)
     _clear_emptied_months(spark, bronze_path, touched, staged)
     return JobReport(dict(obs.get, months=touched))
@@ -165,20 +169,43 @@ def _observed_silver(in_period: DataFrame, rules: TripRules, obs: Observation) -
         F.count_if(rng).alias("after_ranges"),
         F.count_if(yr).alias("after_year"),
         F.count_if(keep).alias("silver_rows"),
+        *[exact_sum(F.when(keep, F.col(c))).alias(f"sum_{c}") for c in SUMMARY_COLUMNS.values()],
+        *[value_count(F.when(keep, F.col(c))).alias(f"n_{c}") for c in SUMMARY_COLUMNS.values()],
     )
     cols = [c for c in enriched.columns if c != MONTH] + [MONTH]
     return observed.where(keep).select(*cols)
 
 
-def _silver_report(spark: SparkSession, obs: Observation, silver: DataFrame) -> JobReport:
-    m = obs.get
-    after_months, after_year = m["after_months"], m["after_year"]
-    dropped = after_months - after_year
-    pct = None if after_months == 0 else float(
-        (dropped * 1000 * 2 + after_months) // (2 * after_months)
-    ) / 10
-    summary = marts.silver_summary(silver).first().asDict()
-    metrics = dict(m, dropped_cleaning=dropped, dropped_cleaning_pct=pct, summary=summary)
+# The five per-trip means reported after a silver write, and the columns they average.
+SUMMARY_COLUMNS = {
+    "avg_distance_miles": "trip_distance",
+    "avg_fare_usd": "fare_amount",
+    "avg_duration_min": "trip_duration_min",
+    "avg_speed_mph": "speed_mph",
+    "avg_tip_pct": "tip_pct",
+}
+
+
+def _half_up(total: Decimal | None, n: int, places: str) -> float | None:
+    if not n:
+        return None
+    return float((Decimal(total) / Decimal(n)).quantize(Decimal(places), rounding=ROUND_HALF_UP))
+
+
+def _silver_report(obs: Observation) -> JobReport:
+    """Stage counts, the cleaning drop and the five means, from sums observed during the write."""
+    got = obs.get
+    counts = {k: got[k] for k in ("after_months", "after_required", "after_ranges", "after_year", "silver_rows")}
+    dropped = counts["after_months"] - counts["after_year"]
+    summary = {
+        name: _half_up(got[f"sum_{col}"], got[f"n_{col}"], "0.01") for name, col in SUMMARY_COLUMNS.items()
+    }
+    metrics = dict(
+        counts,
+        dropped_cleaning=dropped,
+        dropped_cleaning_pct=_half_up(Decimal(dropped * 100), counts["after_months"], "0.1"),
+        summary=summary,
+    )
     log.info("silver: %s", metrics)
     return JobReport(metrics)
 
@@ -188,14 +215,14 @@ def run_silver(
 ) -> JobReport:
     """Clean and enrich bronze into silver, replacing it, partitioned by month.
 
-    The month filter prunes bronze partitions; the stage counts are observed
-    while silver is written, and the five per-trip means are read from the
-    written silver.
+    The month filter prunes bronze partitions; the stage counts and the exact
+    sums behind the five per-trip means are observed while silver is written,
+    so the report needs no second pass.
     """
     in_period = quality.keep_months(read_by_month(spark, bronze_path), rules)
     obs = Observation("silver")
     write_by_month(_observed_silver(in_period, rules, obs), silver_path)
-    return _silver_report(spark, obs, read_by_month(spark, silver_path))
+    return _silver_report(obs)
 
 
 def reprocess_months(
@@ -218,11 +245,12 @@ def reprocess_months(
     scoped = replace(rules, months=months)
     in_period = quality.keep_months(read_by_month(spark, bronze_path), scoped)
     obs = Observation("reprocess")
-    write_by_month(_observed_silver(in_period, scoped, obs), staging_path)
-    staged = read_by_month(spark, staging_path)
+    fresh = _observed_silver(in_period, scoped, obs)
+    write_by_month(fresh, staging_path)
+    staged = read_by_month(spark, staging_path, stored_schema(fresh))
     replace_months(staged, silver_path)
     _clear_emptied_months(spark, silver_path, months, staged)
-    return JobReport(dict(obs.get, months=list(months)))
+    return JobReport(dict(_silver_report(obs).metrics, months=list(months)))
 
 
 def _clear_emptied_months(spark: SparkSession, path: str, months: Sequence[str | None], written: DataFrame) -> None:
@@ -265,8 +293,8 @@ def run_gold(spark: SparkSession, silver_path: str, gold_path: str, preview_rows
     """
     silver = read_by_month(spark, silver_path)
     rollup = marts.trip_rollup(silver).checkpoint(eager=True)
-    rows = []
-    for name in GOLD_TABLES:
+
+    def publish(name: str) -> tuple[str, int, int]:
         spec = marts.GOLD_SPECS[name]
         obs = Observation(f"gold_{name}")
         table = marts.gold_from_rollup(rollup, spec).observe(
@@ -274,10 +302,14 @@ def run_gold(spark: SparkSession, silver_path: str, gold_path: str, preview_rows
         )
         write_gold(table, f"{gold_path}/{name}")
         got = obs.get
-        rows.append((name, int(got["n"]), int(got["trips"] or 0)))
         if preview_rows:
             head = preview(spark, gold_path, name, preview_rows).collect()
             log.info("gold %s: %s rows; first rows %s", name, got["n"], head)
+        return name, int(got["n"]), int(got["trips"] or 0)
+
+    # The five tables are independent small jobs over the checkpointed rollup; they run concurrently.
+    with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
+        rows = list(pool.map(publish, GOLD_TABLES))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, total_trips_sum bigint")
 
 
@@ -299,7 +331,8 @@ def refresh_gold_months(
     months = list(months)
     silver = read_by_month(spark, silver_path).where(F.col(MONTH).isin(*months))
     rollup = marts.trip_rollup(silver).checkpoint(eager=True)
-    for name in GOLD_TABLES:
+
+    def refresh(name: str) -> None:
         spec = marts.GOLD_SPECS[name]
         old = read_gold(spark, gold_path, name)
         fresh = marts.gold_from_rollup(rollup, spec, sort=False).select(*old.columns)
@@ -308,6 +341,9 @@ def refresh_gold_months(
         write_gold(kept.unionByName(fresh).orderBy(*spec.sort_columns()), staged_path)
         write_gold(spark.read.parquet(staged_path).orderBy(*spec.sort_columns()), f"{gold_path}/{name}")
 
+    with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
+        list(pool.map(refresh, GOLD_TABLES))
+
 
 def gold_row_counts(spark: SparkSession, gold_path: str) -> DataFrame:
     """Rows of each published gold table, read back from storage."""

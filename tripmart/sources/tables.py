@@ -46,6 +46,12 @@ def month_table_schema(spark: SparkSession, path: str) -> T.StructType:
     return T.StructType(fields + [T.StructField(MONTH, T.StringType(), True)])
 
 
+def stored_schema(df: DataFrame) -> T.StructType:
+    """Schema a month-partitioned write of ``df`` reads back with: the month last, as a string."""
+    fields = [f for f in df.schema.fields if f.name != MONTH]
+    return T.StructType(fields + [T.StructField(MONTH, T.StringType(), True)])
+
+
 def read_by_month(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a month-partitioned table; filters on the month prune partitions."""
     if schema is None:
