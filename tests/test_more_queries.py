@@ -175,3 +175,19 @@ def test_out_of_period_matches_sql_on_odd_rows(spark, odd_folder):
 
     problem = diff(duck_rows(duck(odd_folder), OUT_OF_PERIOD_TRIPS_SQL), spark_rows(folder.out_of_period_trips(spark, odd_folder)))
     assert problem is None, problem
+
+
+def test_dashboard_snapshot_holds_every_report(spark, small_folder, gold):
+    import json
+
+    rows = folder.dashboard_snapshot(spark, small_folder, "2024-02").collect()
+    by_report = {}
+    for r in rows:
+        by_report.setdefault(r["report"], []).append((r["position"], json.loads(r["row"])))
+    daily = gold["daily_metrics"]
+    assert len(by_report["daily_revenue_trend"]) == reports.month_slice(daily, "2024-02").count()
+    assert len(by_report["hourly_profile"]) == 24 and len(by_report["weekday_totals"]) == 7
+    cards = reports.kpi_cards(reports.kpis(daily, "2024-02")).first().asDict()
+    assert by_report["kpi_cards"] == [(1, cards)]
+    top = [r["PULocationID"] for r in reports.top_zones(gold["zone_metrics"], "2024-02").collect()]
+    assert [row["PULocationID"] for _, row in sorted(by_report["top_zones"])] == top

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.config import MONTH
-from tripmart.functions.exact import exact_sum, round2, value_count
-from tripmart.operators.marts import count, grouped_measures, mean, total
+from tripmart.functions.exact import exact, exact_sum, round2, value_count
+from tripmart.operators.marts import count, finish, grouped_measures, mean, merged_partials, partials, total
+from tripmart.sources.raw import source_name
 
 
 def speed_by_time_of_day(silver: DataFrame) -> DataFrame:
@@ -80,3 +81,88 @@ def name_zones(top: DataFrame, zones: DataFrame) -> DataFrame:
         .select("PULocationID", "Borough", "Zone", "total_revenue")
         .orderBy(F.col("total_revenue").desc(), F.col("PULocationID").asc())
     )
+
+
+# Amount columns that make up a trip's total_amount.
+TOTAL_COMPONENTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "Airport_fee",
+)
+
+
+def fare_component_audit(bronze: DataFrame) -> DataFrame:
+    """Per source file and month: rows whose total differs from the sum of its parts.
+
+    Parts that are null count as zero; a row without a total is counted
+    apart.  The gap is exact decimal arithmetic, and a row is off when the
+    gap is at least one cent either way.
+    """
+    parts = None
+    for c in TOTAL_COMPONENTS:
+        term = F.coalesce(exact(c), F.lit(0).cast("decimal(24,6)"))
+        parts = term if parts is None else parts + term
+    gap = exact("total_amount") - parts
+    off = F.abs(gap) >= F.lit(0.01).cast("decimal(24,6)")
+    return (
+        bronze.groupBy(source_name("source_file").alias("source_name"), MONTH)
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.coalesce(off, F.lit(False))).alias("n_mismatched"),
+            F.count_if(exact("total_amount").isNull()).alias("n_without_total"),
+            F.sum(F.when(off, gap)).alias("_gap"),
+        )
+        .select(
+            "source_name",
+            MONTH,
+            "n_rows",
+            "n_mismatched",
+            "n_without_total",
+            round2(F.coalesce(F.col("_gap"), F.lit(0))).alias("total_gap"),
+        )
+        .orderBy("source_name", F.col(MONTH).asc_nulls_last())
+    )
+
+
+def airport_trip_metrics(silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips to and from airport zones per month: counts, revenue and mean fare, distance, duration.
+
+    Airport zones are those whose service zone reads ``Airport`` once trimmed
+    and compared without case.  Trips are first reduced to one row per
+    (month, pickup zone, dropoff zone); a trip between two airports counts in
+    both directions.
+    """
+    measures = [
+        count(),
+        total("total_revenue", "fare_amount"),
+        mean("avg_fare", "fare_amount"),
+        mean("avg_distance", "trip_distance"),
+        mean("avg_duration_min", "trip_duration_min"),
+    ]
+    pairs = silver.groupBy(MONTH, "PULocationID", "DOLocationID").agg(*partials(measures))
+    airports = zones.where(F.lower(F.trim(F.col("service_zone"))) == "airport").select(
+        F.col("LocationID").alias("_zone"), F.lit(True).alias("_airport")
+    )
+    flagged = (
+        pairs.join(airports.withColumnRenamed("_zone", "PULocationID").withColumnRenamed("_airport", "_from"), "PULocationID", "left")
+        .join(airports.withColumnRenamed("_zone", "DOLocationID").withColumnRenamed("_airport", "_to"), "DOLocationID", "left")
+    )
+    directions = F.filter(
+        F.array(
+            F.when(F.col("_from"), F.lit("pickup")),
+            F.when(F.col("_to"), F.lit("dropoff")),
+        ),
+        lambda d: d.isNotNull(),
+    )
+    return (
+        flagged.withColumn("direction", F.explode(directions))
+        .groupBy(MONTH, "direction")
+        .agg(*merged_partials(measures))
+        .select(MONTH, "direction", *[finish(m) for m in measures])
+        .orderBy(MONTH, "direction")
+    )

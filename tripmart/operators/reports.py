@@ -289,3 +289,38 @@ def zone_month_change(zone: DataFrame, before: str = "2024-01", after: str = "20
 def gold_preview(gold: DataFrame, order: tuple[Column, ...], n: int = 5) -> DataFrame:
     """The first ``n`` rows of a gold table in its defined order."""
     return gold.orderBy(*order).limit(n)
+
+
+def dashboard_snapshot(gold: dict[str, DataFrame], month: str = ALL_MONTHS) -> DataFrame:
+    """Every dashboard report for one month as one long table.
+
+    One row per report row: ``report`` (its name), ``position`` (1-based, in
+    the report's own order) and ``row`` (the report row as JSON).  The
+    reports are the KPI cards, daily revenue trend, hourly profile, weekday
+    totals, payment revenue shares, top zones and the daily summary table;
+    each is small, so numbering its rows with a window is cheap.
+    """
+    daily = gold["daily_metrics"]
+    parts = {
+        "kpi_cards": (kpi_cards(kpis(daily, month)), []),
+        "daily_revenue_trend": (daily_revenue_trend(daily, month), ["pickup_date"]),
+        "hourly_profile": (hourly_profile(gold["hourly_metrics"], month), ["pickup_hour"]),
+        "weekday_totals": (weekday_totals(gold["weekday_metrics"], month), ["pickup_dayofweek"]),
+        "payment_revenue_share": (payment_revenue_share(gold["payment_metrics"], month), ["payment_label"]),
+        "top_zones": (top_zones(gold["zone_metrics"], month), [F.col("total_revenue").desc(), "PULocationID"]),
+        "summary_table": (summary_table(daily, month), ["Date"]),
+    }
+    frames = []
+    for report, (df, order) in parts.items():
+        w = Window.orderBy(*order) if order else Window.orderBy(F.lit(1))
+        frames.append(
+            df.select(
+                F.lit(report).alias("report"),
+                F.row_number().over(w).alias("position"),
+                F.to_json(F.struct(*df.columns)).alias("row"),
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

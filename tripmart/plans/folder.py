@@ -372,3 +372,20 @@ def fare_estimate_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_forecast_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return learning.demand_forecast(silver(spark, folder))
+
+
+def dashboard_snapshot(spark: SparkSession, folder: str, month: str = "2024-02") -> DataFrame:
+    """All dashboard reports for one month, from gold tables built off a single silver scan."""
+    rollup = marts.trip_rollup(silver(spark, folder)).checkpoint(eager=True)
+    gold_tables = {name: marts.gold_from_rollup(rollup, spec, sort=False) for name, spec in marts.GOLD_SPECS.items()}
+    return reports.dashboard_snapshot(gold_tables, month)
+
+
+def fare_component_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows whose total_amount disagrees with the sum of its parts, per file and month."""
+    return insights.fare_component_audit(bronze(spark, folder))
+
+
+def airport_trip_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips picked up at or dropped at airport zones, per month and direction."""
+    return insights.airport_trip_metrics(silver(spark, folder), zones(spark, folder))

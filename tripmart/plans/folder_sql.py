@@ -371,6 +371,44 @@ FROM rules r, months m ORDER BY 1, 2"""
 
 
 
+_PARTS = " + ".join(
+    f"coalesce({_ex(c)}, 0)"
+    for c in (
+        "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+        "improvement_surcharge", "congestion_surcharge", "Airport_fee",
+    )
+)
+
+FARE_COMPONENT_AUDIT_SQL = f"""WITH {RAW_CTE},
+src AS (
+  SELECT 'yellow_2024_01' AS source_name, * FROM yellow_2024_01
+  UNION ALL
+  SELECT 'yellow_2024_02', * FROM yellow_2024_02
+),
+gaps AS (
+  SELECT source_name, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+         {_ex("total_amount")} AS total, {_ex("total_amount")} - ({_PARTS}) AS gap
+  FROM src
+)
+SELECT source_name, pickup_month, count(*) AS n_rows,
+       count(*) FILTER (WHERE abs(gap) >= 0.01) AS n_mismatched,
+       count(*) FILTER (WHERE total IS NULL) AS n_without_total,
+       CAST(round(coalesce(sum(gap) FILTER (WHERE abs(gap) >= 0.01), 0), 2) AS DOUBLE) AS total_gap
+FROM gaps GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST"""
+
+AIRPORT_TRIP_METRICS_SQL = f"""WITH {SILVER_CTE},
+airports AS (SELECT LocationID FROM taxi_zones WHERE lower(trim(service_zone)) = 'airport'),
+legs AS (
+  SELECT 'pickup' AS direction, * FROM silver WHERE PULocationID IN (SELECT LocationID FROM airports)
+  UNION ALL
+  SELECT 'dropoff', * FROM silver WHERE DOLocationID IN (SELECT LocationID FROM airports)
+)
+SELECT pickup_month, direction, count(*) AS total_trips, {_sum2("fare_amount")} AS total_revenue,
+       {_mean2("fare_amount")} AS avg_fare, {_mean2("trip_distance")} AS avg_distance,
+       {_mean2("trip_duration_min")} AS avg_duration_min
+FROM legs GROUP BY 1, 2 ORDER BY 1, 2"""
+
+
 def named_sql() -> dict[str, str]:
     """Every query with a statement here, by query name."""
     return {
@@ -409,4 +447,6 @@ def named_sql() -> dict[str, str]:
         "duplicate_trips": DUPLICATE_TRIPS_SQL,
         "out_of_period_trips": OUT_OF_PERIOD_TRIPS_SQL,
         "rule_violation_counts": RULE_VIOLATION_COUNTS_SQL,
+        "fare_component_audit": FARE_COMPONENT_AUDIT_SQL,
+        "airport_trip_metrics": AIRPORT_TRIP_METRICS_SQL,
     }
