@@ -20,9 +20,10 @@ def test_query_matches_sql(spark, small_folder, name):
     assert problem is None, problem
 
 
-@pytest.mark.parametrize("name", ["daily_metrics", "hourly_metrics", "zone_metrics", "quality_funnel", "kpis", "rule_violation_counts", "duplicate_trips", "borough_metrics"])
+@pytest.mark.parametrize("name", QUERIES)
 def test_odd_tables_match_sql(spark, odd_folder, name):
-    actual = spark_rows(getattr(folder, name)(spark, odd_folder))
+    fn = getattr(folder, {"raw_to_daily_metrics": "daily_metrics_from_raw"}.get(name, name))
+    actual = spark_rows(fn(spark, odd_folder))
     expected = duck_rows(duck(odd_folder), named_sql()[name])
     problem = diff(expected, actual)
     assert problem is None, problem

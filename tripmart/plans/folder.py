@@ -254,6 +254,16 @@ def kpis(spark: SparkSession, folder: str) -> DataFrame:
     return reports.kpis(daily_metrics(spark, folder))
 
 
+def kpi_cards(spark: SparkSession, folder: str, month: str = ALL_MONTHS) -> DataFrame:
+    """The headline KPIs formatted for display."""
+    return reports.kpi_cards(reports.kpis(daily_metrics(spark, folder), month))
+
+
+def daily_summary(spark: SparkSession, folder: str, month: str = ALL_MONTHS) -> DataFrame:
+    """The daily gold table formatted as the dashboard's summary table."""
+    return reports.summary_table(daily_metrics(spark, folder), month)
+
+
 def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_kpis(daily_metrics(spark, folder))
 

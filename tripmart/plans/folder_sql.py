@@ -409,6 +409,27 @@ SELECT pickup_month, direction, count(*) AS total_trips, {_sum2("fare_amount")}
 FROM legs GROUP BY 1, 2 ORDER BY 1, 2"""
 
 
+KPI_CARDS_SQL = f"""WITH k AS ({KPIS_SQL.replace("WITH ", "WITH ", 1)})
+SELECT format('{{:,}}', total_trips) AS "Total Trips",
+       '$' || format('{{:,.0f}}', total_revenue) AS "Total Revenue",
+       '$' || format('{{:,.2f}}', avg_fare) AS "Avg Fare",
+       format('{{:,.2f}}', avg_distance) || ' mi' AS "Avg Distance",
+       format('{{:,.1f}}', avg_tip_pct) || '%' AS "Avg Tip"
+FROM k"""
+
+DAILY_SUMMARY_SQL = _on_gold(
+    "daily_metrics",
+    """SELECT strftime(pickup_date, '%Y-%m-%d') AS "Date",
+       format('{:,}', total_trips) AS "Trips",
+       '$' || format('{:,.0f}', total_revenue) AS "Revenue",
+       '$' || format('{:,.2f}', avg_fare) AS "Avg Fare",
+       avg_distance AS "Avg Distance",
+       avg_tip_pct AS "Avg Tip %",
+       is_weekend AS "Weekend"
+FROM daily_metrics ORDER BY pickup_date""",
+)
+
+
 def named_sql() -> dict[str, str]:
     """Every query with a statement here, by query name."""
     return {
@@ -449,4 +470,6 @@ def named_sql() -> dict[str, str]:
         "rule_violation_counts": RULE_VIOLATION_COUNTS_SQL,
         "fare_component_audit": FARE_COMPONENT_AUDIT_SQL,
         "airport_trip_metrics": AIRPORT_TRIP_METRICS_SQL,
+        "kpi_cards": KPI_CARDS_SQL,
+        "daily_summary": DAILY_SUMMARY_SQL,
     }
