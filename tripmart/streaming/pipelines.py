@@ -80,7 +80,7 @@ def refine_stream(
     """Clean and enrich each new bronze row once and append the valid ones to silver.
 
     Per batch, ``rows_in`` and ``rows_kept`` appear in the query progress
-    (``observedMetrics["silver_batch"]``).
+    (``observedMetrics["silver_batch_in"]`` and ``observedMetrics["silver_batch_kept"]``).
     """
     reader = spark.readStream.schema(bronze_schema).option("basePath", bronze_path)
     if files_per_batch:
