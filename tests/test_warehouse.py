@@ -50,7 +50,8 @@ def test_bronze_keeps_every_raw_row_and_stamps_it(spark, tiny_folder, built):
     assert bronze.select("ingested_at").distinct().count() == 1
     names = {r[0].rsplit("/", 1)[-1] for r in bronze.select("source_file").distinct().collect()}
     assert names == {f"{n}.parquet" for n in folder.DELIVERIES}
-    assert sum(n for _, n in report.metrics["partitions"]) == raw.count()
+    months = {r[0] for r in bronze.select(MONTH).distinct().collect()}
+    assert set(report.metrics["partitions"]) == months
 
 
 def test_bronze_month_round_trip(spark, tiny_folder, built):

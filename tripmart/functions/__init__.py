@@ -1,0 +1 @@
+"""Column expressions: derived trip features and exact decimal aggregates."""

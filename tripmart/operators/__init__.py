@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame transformations of the warehouse."""

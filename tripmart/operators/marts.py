@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.config import MONTH, PICKUP
-from tripmart.functions.exact import exact_sum, half_up_mean, mean_unrounded, round2, value_count
+from tripmart.functions.exact import exact_sum, half_up_mean, round2, value_count
 from tripmart.functions.features import day_name
 
 
@@ -84,8 +84,6 @@ def finish(m: Measure) -> Column:
         return F.when(F.col(_count_name(m.source)) > 0, round2(F.col(_sum_name(m.source)))).alias(m.name)
     if m.kind == "mean":
         return half_up_mean(F.col(_sum_name(m.source)), F.col(_count_name(m.source))).alias(m.name)
-    if m.kind == "mean_raw":
-        return mean_unrounded(F.col(_sum_name(m.source)), F.col(_count_name(m.source))).alias(m.name)
     raise ValueError(f"unknown measure kind {m.kind!r}")
 
 

@@ -286,11 +286,6 @@ def zone_month_change(zone: DataFrame, before: str = "2024-01", after: str = "20
     )
 
 
-def gold_preview(gold: DataFrame, order: tuple[Column, ...], n: int = 5) -> DataFrame:
-    """The first ``n`` rows of a gold table in its defined order."""
-    return gold.orderBy(*order).limit(n)
-
-
 def dashboard_snapshot(gold: dict[str, DataFrame], month: str = ALL_MONTHS) -> DataFrame:
     """Every dashboard report for one month as one long table.
 

@@ -11,27 +11,27 @@ a retried task recomputes from the staged copy.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
-from decimal import ROUND_HALF_UP, Decimal
-from collections.abc import Sequence
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.config import DEFAULT_RULES, GOLD_TABLES, MONTH, TripRules
-from tripmart.functions.exact import exact_sum, value_count
+from tripmart.functions.exact import exact_sum, round2, value_count
 from tripmart.operators import marts, quality
 from tripmart.operators.ingest import stamp
 from tripmart.sources.raw import assert_loadable, conform_columns, read_raw, source_name
 from tripmart.sources.tables import (
-    months_present,
     read_by_month,
     read_gold,
     replace_months,
     stored_schema,
+    union_all,
     write_by_month,
     write_gold,
 )
@@ -80,16 +80,22 @@ def run_bronze(spark: SparkSession, raw_paths: Sequence[str], bronze_path: str)
     """Stamp every raw row and write bronze partitioned by pickup month, replacing it.
 
     Fails before writing when a required column is missing.  Reports the raw
-    row and column counts, the schema and the partitions written.
+    row and column counts, the schema and the month partitions written (a
+    null month is listed as ``None``).
     """
     raw = read_raw(spark, raw_paths)
     obs = Observation("bronze")
-    stamped = stamp(raw).observe(obs, F.count(F.lit(1)).alias("rows"))
+    stamped = stamp(raw).observe(
+        obs,
+        F.count(F.lit(1)).alias("rows"),
+        F.collect_set(MONTH).alias("months"),
+        F.count_if(F.col(MONTH).isNull()).alias("null_month_rows"),
+    )
     write_by_month(stamped, bronze_path)
-    rows = obs.get["rows"]
-    partitions = [
-        (r[MONTH], r["n_rows"]) for r in months_present(read_by_month(spark, bronze_path)).collect()
-    ]
+    got = obs.get
+    rows = got["rows"]
+    # The months written, observed during the write (a set bounded by the number of months).
+    partitions = sorted(got["months"]) + ([None] if got["null_month_rows"] else [])
     report = JobReport(
         {
             "raw_rows": rows,
@@ -141,11 +147,15 @@ def replace_delivery(
     kept = current.where(in_touched & ~names.isin(superseded, revised_name))
     merged = kept.unionByName(stamped.select(*current.columns))
     obs = Observation("replace")
-    write_by_month(merged.observe(obs, F.count_if(names == revised_name).alias("revised_rows")), staging_path)
+    write_by_month(
+        merged.observe(obs, F.count_if(names == revised_name).alias("revised_rows"), F.collect_set(MONTH).alias("written")),
+        staging_path,
+    )
     staged = read_by_month(spark, staging_path, stored_schema(merged))
     replace_months(staged, bronze_path)
-    _clear_emptied_months(spark, bronze_path, touched, staged)
-    return JobReport(dict(obs.get, months=touched))
+    written = obs.get["written"]
+    _clear_emptied_months(spark, bronze_path, [m for m in touched if m not in written])
+    return JobReport({"revised_rows": obs.get["revised_rows"], "months": touched})
 
 
 def _stamp_with_file(revision: DataFrame) -> DataFrame:
@@ -246,22 +256,23 @@ def reprocess_months(
     in_period = quality.keep_months(read_by_month(spark, bronze_path), scoped)
     obs = Observation("reprocess")
     fresh = _observed_silver(in_period, scoped, obs)
-    write_by_month(fresh, staging_path)
+    months_obs = Observation("reprocess_months")
+    write_by_month(fresh.observe(months_obs, F.collect_set(MONTH).alias("written")), staging_path)
     staged = read_by_month(spark, staging_path, stored_schema(fresh))
     replace_months(staged, silver_path)
-    _clear_emptied_months(spark, silver_path, months, staged)
+    written = months_obs.get["written"]
+    _clear_emptied_months(spark, silver_path, [m for m in months if m not in written])
     return JobReport(dict(_silver_report(obs).metrics, months=list(months)))
 
 
-def _clear_emptied_months(spark: SparkSession, path: str, months: Sequence[str | None], written: DataFrame) -> None:
-    """Empty the listed partitions that received no rows.
+def _clear_emptied_months(spark: SparkSession, path: str, empty: Sequence[str | None]) -> None:
+    """Empty the listed month partitions, which received no new rows.
 
     Dynamic overwrite only replaces partitions the new data has rows for; a
     month whose new content is empty is overwritten with no rows through a
     static-partition insert, which Spark turns into removing that partition.
     """
-    present = {r[MONTH] for r in written.select(MONTH).distinct().collect()}
-    empty = [m for m in months if m is not None and m not in present]
+    empty = [m for m in empty if m is not None]
     if not empty:
         return
     view = f"tripmart_target_{uuid.uuid4().hex[:12]}"
@@ -353,16 +364,11 @@ def gold_row_counts(spark: SparkSession, gold_path: str) -> DataFrame:
         )
         for name in GOLD_TABLES
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def gold_reconcile(spark: SparkSession, silver_path: str, gold_path: str) -> DataFrame:
     """Check that each gold table's trips add up to silver's rows and its revenue to silver's fares."""
-    from tripmart.functions.exact import exact_sum, round2
-
     totals = read_by_month(spark, silver_path).agg(
         F.struct(
             F.count(F.lit(1)).alias("rows"), round2(exact_sum("fare_amount")).alias("revenue")
@@ -381,9 +387,7 @@ def gold_reconcile(spark: SparkSession, silver_path: str, gold_path: str) -> Dat
                 F.count(F.lit(1)).alias("_rows"),
             ).select(F.lit(name).alias("table_name"), "*")
         )
-    gold = parts[0]
-    for p in parts[1:]:
-        gold = gold.unionByName(p)
+    gold = union_all(parts)
     with_silver = gold.select(
         "*", silver.getField("rows").alias("silver_rows"), silver.getField("revenue").alias("silver_revenue")
     )

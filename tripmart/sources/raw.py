@@ -9,6 +9,7 @@ one target schema, failing on any value that would not convert exactly.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,7 +185,4 @@ def read_unified(
         if with_source:
             part = part.withColumn("source_name", F.lit(name))
         parts.append(part)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
