@@ -1,12 +1,16 @@
 """Ranking zones in the trip flow graph (PageRank with dangling-zone redistribution).
 
 The graph is built by aggregating silver into weighted edges (one row per
-zone pair), so its size is bounded by pairs of zones, not by trips.  The
-power iteration runs as DataFrame joins and aggregates: each step sends
-every zone's rank along its out-edges in proportion to trip counts, spreads
-the rank of zones with no outgoing trips evenly, and adds the teleport term.
-The lineage is cut with ``checkpoint`` after every step, and iteration stops
-when the total change over a step falls below the tolerance.
+zone pair), so its size is bounded by pairs of zones, not by trips.
+
+Zones without outgoing trips hand their rank to all zones uniformly, just
+like the teleport term, so the rank vector is proportional to the solution
+of the leaky system ``x = (1 - d)/N + d * P x`` in which that rank is simply
+dropped; the result is ``x`` normalised to sum 1.  Each power step of the
+leaky system reads the previous vector once (a join along the edges and a
+grouped sum), so several steps chain into one plan; the lineage is cut with
+``checkpoint`` every few steps, and iteration stops when the L1 change over
+those steps falls below the tolerance.
 """
 
 from __future__ import annotations
@@ -25,9 +29,9 @@ def flow_edges(silver: DataFrame) -> DataFrame:
 def flow_rank(
     silver: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-11,
-    max_steps: int = 400,
-    steps_per_check: int = 10,
+    tolerance: float = 1e-12,
+    max_steps: int = 500,
+    steps_per_checkpoint: int = 10,
 ) -> DataFrame:
     """Stationary rank of every zone appearing as a pickup or dropoff; ranks sum to 1."""
     edges = flow_edges(silver).checkpoint(eager=True)
@@ -40,35 +44,28 @@ def flow_rank(
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     moves = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint(eager=True)
-    sinks = nodes.join(out.withColumnRenamed("src", "zone_id"), "zone_id", "left_anti").checkpoint(eager=True)
     teleport = (1.0 - damping) / n
 
     ranks = nodes.select("zone_id", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    previous = ranks
     for step in range(1, max_steps + 1):
         sent = (
             moves.join(ranks.withColumnRenamed("zone_id", "src"), "src")
             .groupBy(F.col("dst").alias("zone_id"))
             .agg(F.sum(F.col("p") * F.col("rank")).alias("inflow"))
         )
-        # Rank held by zones without outgoing trips, spread over all zones (a scalar subquery).
-        stranded = ranks.join(sinks, "zone_id", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        new = nodes.join(sent, "zone_id", "left").select(
-            "zone_id",
-            (F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + stranded / F.lit(n))).alias(
-                "rank"
-            ),
+        ranks = nodes.join(sent, "zone_id", "left").select(
+            "zone_id", (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank")
         )
-        # Each step reads the previous ranks twice; checkpointing keeps every plan one step deep.
-        new = new.checkpoint(eager=True)
-        if step % steps_per_check == 0:
+        if step % steps_per_checkpoint == 0 or step == max_steps:
+            ranks = ranks.checkpoint(eager=True)
             change = (
-                new.join(ranks.withColumnRenamed("rank", "old"), "zone_id")
+                ranks.join(previous.withColumnRenamed("rank", "old"), "zone_id")
                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))))
                 .first()[0]
             )
+            previous = ranks
             if change is not None and change < tolerance:
-                ranks = new
                 break
-        ranks = new
     total = ranks.agg(F.sum("rank")).scalar()
     return ranks.select("zone_id", (F.col("rank") / total).alias("rank")).orderBy("zone_id")
