@@ -32,8 +32,12 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def raw_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
-    """Raw rows of the Parquet files in ``landing``, oldest file first, ``files_per_batch`` at a time."""
+def raw_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Raw rows of the Parquet files in ``landing``, oldest file first.
+
+    ``files_per_batch`` caps the files a batch takes (all new files when
+    None); every row of a file lands in the same batch either way.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -48,14 +52,15 @@ def ingest_stream(
     schema: T.StructType,
     available_now: bool = True,
     interval: str = "1 minute",
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append every newly landed raw file to bronze, stamped and partitioned by month.
 
     ``schema`` is the raw schema, declared up front; a file lacking a required
-    column fails the query.  Each batch takes one file, so a file's rows
-    share one ``ingested_at``.
+    column fails the query.  ``ingested_at`` is the time of the batch that
+    took a file, so all rows of a file share it.
     """
-    stamped = stamp(raw_stream(spark, landing, schema))
+    stamped = stamp(raw_stream(spark, landing, schema, files_per_batch))
     writer = (
         stamped.writeStream.format("parquet")
         .option("path", bronze_path)
@@ -140,13 +145,14 @@ def pickup_window_stream(
     rules: TripRules = DEFAULT_RULES,
     available_now: bool = True,
     interval: str = "1 minute",
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Valid pickups per zone in fixed windows of pickup time, from raw files as they land.
 
     Rows get silver's tests before counting.  There is no watermark: state
     for every window is kept, so rows weeks late still count.
     """
-    raw = raw_stream(spark, landing, schema).withColumn(MONTH, month_key(PICKUP))
+    raw = raw_stream(spark, landing, schema, files_per_batch).withColumn(MONTH, month_key(PICKUP))
     valid = quality.clean(raw, rules)
     counts = valid.groupBy(F.window(PICKUP, window).alias("w"), "PULocationID").agg(
         F.count(F.lit(1)).alias("total_trips")
