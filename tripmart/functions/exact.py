@@ -51,13 +51,27 @@ def _quotient(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
+def _name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
 def half_up_mean(total: str | Column, count: str | Column, decimals: int = 2) -> Column:
     """``total / count`` rounded half up (away from zero) to ``decimals``; null if count is 0.
 
     ``total`` is an exact sum at :data:`SCALE` digits; with ``u`` its whole
     number of 10^-SCALE units and ``k = 10^(SCALE - decimals)``, the rounded
-    mean in units of 10^-decimals is ``floor((2u + n k) / (2 n k))``.
+    mean in units of 10^-decimals is ``floor((2u + n k) / (2 n k))``.  Given
+    column names, the expression is built as SQL text in one call.
     """
+    if isinstance(total, str) and isinstance(count, str):
+        t, n = _name(total), f"CAST({_name(count)} AS DECIMAL(38,0))"
+        k = 10 ** (SCALE - decimals)
+        units = f"CAST(abs({t}) * {10**SCALE} AS DECIMAL(38,0))"
+        magnitude = f"(({units} * 2 + {n} * {k}) div ({n} * {k} * 2))"
+        return F.expr(
+            f"CASE WHEN {n} > 0 THEN CAST(CASE WHEN {t} < 0 THEN -{magnitude} ELSE {magnitude} END AS DOUBLE)"
+            f" / {float(10**decimals)} END"
+        )
     t = _col(total)
     n = _col(count).cast(WHOLE)
     k = F.lit(10 ** (SCALE - decimals)).cast(WHOLE)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.config import MONTH, PICKUP
-from tripmart.functions.exact import exact_sum, half_up_mean, round2, value_count
+from tripmart.functions.exact import VALUE_TYPE, exact_sum, half_up_mean, value_count
 from tripmart.functions.features import day_name
 
 
@@ -59,9 +59,10 @@ def partials(measures) -> list[Column]:
     """Aggregates of silver rows that every measure can be finished from."""
     out = {ROWS: F.count(F.lit(1)).alias(ROWS)}
     for m in measures:
-        if m.kind in ("sum", "mean"):
-            out.setdefault(_sum_name(m.source), exact_sum(m.source).alias(_sum_name(m.source)))
-            out.setdefault(_count_name(m.source), value_count(m.source).alias(_count_name(m.source)))
+        if m.kind in ("sum", "mean") and _sum_name(m.source) not in out:
+            value = f"try_cast(`{m.source}` AS DECIMAL({VALUE_TYPE.precision},{VALUE_TYPE.scale}))"
+            out[_sum_name(m.source)] = F.expr(f"sum({value})").alias(_sum_name(m.source))
+            out[_count_name(m.source)] = F.expr(f"count({value})").alias(_count_name(m.source))
     return list(out.values())
 
 
@@ -81,9 +82,10 @@ def finish(m: Measure) -> Column:
     if m.kind == "count":
         return F.col(ROWS).cast("bigint").alias(m.name)
     if m.kind == "sum":
-        return F.when(F.col(_count_name(m.source)) > 0, round2(F.col(_sum_name(m.source)))).alias(m.name)
+        total, n = _sum_name(m.source), _count_name(m.source)
+        return F.expr(f"CASE WHEN `{n}` > 0 THEN CAST(round(`{total}`, 2) AS DOUBLE) END").alias(m.name)
     if m.kind == "mean":
-        return half_up_mean(F.col(_sum_name(m.source)), F.col(_count_name(m.source))).alias(m.name)
+        return half_up_mean(_sum_name(m.source), _count_name(m.source)).alias(m.name)
     raise ValueError(f"unknown measure kind {m.kind!r}")
 
 
