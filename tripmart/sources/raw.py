@@ -72,9 +72,15 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
 
 
 def read_raw(spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
-    """All rows of the given deliveries as one table, with their own (shared) schema."""
+    """All rows of the given deliveries as one table, with their own (shared) schema.
+
+    Fails, naming the columns, when a required column is missing or has a
+    type that cannot hold its values.
+    """
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return require_columns(reader.parquet(*paths))
+    df = require_columns(reader.parquet(*paths))
+    assert_loadable({"raw": df.schema})
+    return df
 
 
 def source_name(path_column: str | Column = "source_file") -> Column:
