@@ -24,10 +24,34 @@ from tripmart.config import DEFAULT_RULES, MONTH, PICKUP, TripRules
 from tripmart.functions.features import TRIP_FEATURES, month_key
 from tripmart.operators import marts, quality
 from tripmart.operators.ingest import stamp
-from tripmart.sources.raw import require_columns
+from tripmart.sources.raw import SchemaError, missing_required, require_columns
 from tripmart.streaming.sinks import update_log_writer
 
 
+def check_landed_files(spark: SparkSession, landing: str) -> list[str]:
+    """Fail, naming file and columns, when a landed delivery lacks a required column.
+
+    A stream reads with a declared schema, under which a missing column would
+    silently read as nulls, so each file's own footer schema is checked before
+    the stream starts.  Only footers are read; returns the files checked.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(landing)
+    fs = folder.getFileSystem(conf)
+    if not fs.exists(folder):
+        return []
+    files = [st.getPath().toString() for st in fs.listStatus(folder) if st.getPath().getName().endswith(".parquet")]
+    problems = []
+    for f in files:
+        missing = missing_required(spark.read.parquet(f).columns)
+        if missing:
+            problems.append(f"{f}: {', '.join(missing)}")
+    if problems:
+        raise SchemaError("landed deliveries lack required columns: " + "; ".join(problems))
+    return files
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -56,10 +80,12 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Append every newly landed raw file to bronze, stamped and partitioned by month.
 
-    ``schema`` is the raw schema, declared up front; a file lacking a required
-    column fails the query.  ``ingested_at`` is the time of the batch that
-    took a file, so all rows of a file share it.
+    ``schema`` is the raw schema, declared up front; a landed file lacking a
+    required column stops the run before it starts (:func:`check_landed_files`).
+    ``ingested_at`` is the time of the batch that took a file, so all rows of
+    a file share it.
     """
+    check_landed_files(spark, landing)
     stamped = stamp(raw_stream(spark, landing, schema, files_per_batch))
     writer = (
         stamped.writeStream.format("parquet")
