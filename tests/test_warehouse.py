@@ -203,3 +203,20 @@ def test_full_refresh_reports_every_table(spark, tiny_folder):
     assert [r["stage"] for r in rows] == ["bronze", "silver"] + ["gold"] * 5
     assert rows[0]["n_rows"] == folder.raw(spark, tiny_folder).count()
     assert rows[1]["n_rows"] == folder.silver(spark, tiny_folder).count()
+
+
+def test_dashboard_reads_published_gold(spark, tiny_folder, built):
+    from tripmart.operators import reports
+    from tripmart.plans import dashboard
+
+    layout = built[0]
+    daily = folder.daily_metrics(spark, tiny_folder)
+    assert dashboard.kpis(spark, layout.gold).first() == reports.kpis(daily).first()
+    assert dashboard.top_zones(spark, layout.gold, "2024-01").collect() == reports.top_zones(
+        folder.zone_metrics(spark, tiny_folder), "2024-01"
+    ).collect()
+    snap = dashboard.snapshot(spark, layout.gold, "2024-02")
+    assert {r["report"] for r in snap.select("report").distinct().collect()} == {
+        "kpi_cards", "daily_revenue_trend", "hourly_profile", "weekday_totals",
+        "payment_revenue_share", "top_zones", "summary_table",
+    }
