@@ -31,6 +31,7 @@ ZONES = "taxi_zones"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a delivery or lookup table named ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -50,6 +51,7 @@ def silver(spark: SparkSession, folder: str, rules: TripRules = DEFAULT_RULES) -
 
 
 def zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone lookup table of the folder."""
     return spark.read.parquet(table_path(folder, ZONES))
 
 
@@ -83,7 +85,11 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     fields = df.schema.fields
     entries = F.array(
         *[
-            F.struct(F.lit(i + 1).alias("ordinal"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"))
+            F.struct(
+                F.lit(i + 1).alias("ordinal"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+            )
             for i, f in enumerate(fields)
         ]
     )
@@ -121,7 +127,10 @@ def revision_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What the revised February delivery changed, per pickup date."""
     both = read_unified(
         spark,
-        {ORIGINAL_FEBRUARY: table_path(folder, ORIGINAL_FEBRUARY), REVISED_FEBRUARY: table_path(folder, REVISED_FEBRUARY)},
+        {
+            ORIGINAL_FEBRUARY: table_path(folder, ORIGINAL_FEBRUARY),
+            REVISED_FEBRUARY: table_path(folder, REVISED_FEBRUARY),
+        },
     )
     cols = [c for c in both.columns if c != "source_name"]
     original = both.where(F.col("source_name") == ORIGINAL_FEBRUARY).select(*cols)
@@ -133,14 +142,17 @@ def revision_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pickup_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw trip's month key (``yyyy-MM``, null without a pickup)."""
     return raw(spark, folder).select(PICKUP, month_key(PICKUP).alias(MONTH))
 
 
 def trip_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw trip's duration in minutes, from times cut to whole seconds."""
     return raw(spark, folder).select(PICKUP, DROPOFF, features.duration_minutes().alias("trip_duration_min"))
 
 
 def trip_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw trip's speed in miles per hour, from its rounded duration."""
     return raw(spark, folder).select(
         "trip_distance",
         features.duration_minutes().alias("trip_duration_min"),
@@ -148,6 +160,7 @@ def trip_speed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw trip's pickup hour, day of week (1 = Sunday) and weekend flag."""
     dow = features.day_of_week()
     return raw(spark, folder).select(
         PICKUP,
@@ -158,11 +171,13 @@ def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw trip's pickup hour and named part of the day."""
     hour = features.pickup_hour()
     return raw(spark, folder).select(hour.alias("pickup_hour"), features.time_of_day(hour).alias("time_of_day"))
 
 
 def tip_pct(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw trip's tip as a percentage of its fare."""
     return raw(spark, folder).select("tip_amount", "fare_amount", features.tip_percent().alias("tip_pct"))
 
 
@@ -180,34 +195,42 @@ def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows picked up in the rule months."""
     return quality.keep_months(bronze(spark, folder))
 
 
 def filter_required(spark: SparkSession, folder: str) -> DataFrame:
+    """In-period rows with every field the cleaning needs."""
     return quality.drop_incomplete(filter_months(spark, folder))
 
 
 def filter_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete rows with plausible distance, fare and passengers."""
     return quality.keep_in_ranges(filter_required(spark, folder))
 
 
 def filter_year(spark: SparkSession, folder: str) -> DataFrame:
+    """In-range rows whose pickup and dropoff both fall in the rule year."""
     return quality.keep_year(filter_ranges(spark, folder))
 
 
 def filter_plausible(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-filtered rows with the derived columns, keeping plausible duration and speed: silver."""
     return quality.keep_plausible(filter_year(spark, folder))
 
 
 def quality_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows after each cleaning stage and the rows dropped, in one scan."""
     return quality.quality_funnel(bronze(spark, folder))
 
 
 def rule_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule and month, in-period rows breaking the rule, every rule tested on every row."""
     return quality.rule_violations(bronze(spark, folder)).orderBy("rule", MONTH)
 
 
 def vendor_reject_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per meter vendor, in-period rows, rows kept and the share rejected."""
     return quality.vendor_reject_rates(bronze(spark, folder))
 
 
@@ -217,6 +240,7 @@ def trip_rejects_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Five per-trip means over silver."""
     return marts.silver_summary(silver(spark, folder))
 
 
@@ -224,22 +248,27 @@ def silver_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold: trips, revenue and means per month and pickup hour."""
     return gold(spark, folder, "hourly_metrics")
 
 
 def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold: trips, revenue, tips and means per pickup date."""
     return gold(spark, folder, "daily_metrics")
 
 
 def zone_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold: trips, revenue and means per pickup zone and month."""
     return gold(spark, folder, "zone_metrics")
 
 
 def payment_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold: trips, revenue and tip rate per payment type and month."""
     return gold(spark, folder, "payment_metrics")
 
 
 def weekday_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold: trips and means per day of week and month, with day names."""
     return gold(spark, folder, "weekday_metrics")
 
 
@@ -247,10 +276,12 @@ def weekday_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_slice(spark: SparkSession, folder: str, month: str = "2024-02") -> DataFrame:
+    """The daily gold table sliced to one month (``"All"`` keeps every month)."""
     return reports.month_slice(daily_metrics(spark, folder), month)
 
 
 def kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline KPIs from the daily gold table."""
     return reports.kpis(daily_metrics(spark, folder))
 
 
@@ -265,66 +296,82 @@ def daily_summary(spark: SparkSession, folder: str, month: str = ALL_MONTHS) ->
 
 
 def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline KPIs for every month and for all months together."""
     return reports.monthly_kpis(daily_metrics(spark, folder))
 
 
 def hourly_profile(spark: SparkSession, folder: str, month: str = ALL_MONTHS) -> DataFrame:
+    """Mean trips per month row for each pickup hour."""
     return reports.hourly_profile(hourly_metrics(spark, folder), month)
 
 
 def hourly_avg_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean trips per month row for each pickup hour, over all months."""
     return reports.hourly_avg_trips(hourly_metrics(spark, folder))
 
 
 def weekday_totals(spark: SparkSession, folder: str, month: str = ALL_MONTHS) -> DataFrame:
+    """Trips per day of week summed over months, Sunday first."""
     return reports.weekday_totals(weekday_metrics(spark, folder), month)
 
 
 def payment_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment gold rows with the label of their code."""
     return reports.payment_labels(payment_metrics(spark, folder))
 
 
 def payment_revenue_share(spark: SparkSession, folder: str, month: str = ALL_MONTHS) -> DataFrame:
+    """Revenue per payment label and its share of all revenue."""
     return reports.payment_revenue_share(payment_metrics(spark, folder), month)
 
 
 def payment_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue shares per payment label for every month and for all months."""
     return reports.payment_share_by_month(payment_metrics(spark, folder))
 
 
 def available_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Months the daily gold table covers."""
     return reports.available_months(daily_metrics(spark, folder))
 
 
 def daily_revenue_trend(spark: SparkSession, folder: str, month: str = ALL_MONTHS) -> DataFrame:
+    """Daily revenue in date order, labelled weekend or weekday."""
     return reports.daily_revenue_trend(daily_metrics(spark, folder), month)
 
 
 def daily_revenue_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue with trailing seven-day revenue and mean trips."""
     return reports.daily_revenue_rolling(daily_metrics(spark, folder))
 
 
 def top_zones(spark: SparkSession, folder: str, month: str = ALL_MONTHS) -> DataFrame:
+    """The 15 pickup zones with the most revenue."""
     return reports.top_zones(zone_metrics(spark, folder), month)
 
 
 def top_zones_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 top revenue zones of every month and of all months, ranked."""
     return reports.top_zones_by_month(zone_metrics(spark, folder))
 
 
 def top_zones_named(spark: SparkSession, folder: str) -> DataFrame:
+    """The top revenue zones with their borough and zone names."""
     return insights.name_zones(top_zones(spark, folder), zones(spark, folder))
 
 
 def peak_hour_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Busiest pickup hour, and evening-peak against small-hours volume."""
     return reports.peak_hour_ratio(hourly_metrics(spark, folder))
 
 
 def weekend_weekday_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Days, trips and revenue of weekend and weekday dates, with per-day means."""
     return reports.weekend_weekday_split(daily_metrics(spark, folder))
 
 
 def zone_month_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue per zone in January and February and the change in trips."""
     return reports.zone_month_change(zone_metrics(spark, folder))
 
 
@@ -332,34 +379,42 @@ def zone_month_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def speed_by_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, mean speed and mean duration per part of the day."""
     return insights.speed_by_time_of_day(silver(spark, folder))
 
 
 def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, revenue and mean duration per pickup and dropoff zone pair."""
     return insights.zone_pair_flows(silver(spark, folder))
 
 
 def weekday_hour_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean fare per day of week and pickup hour."""
     return insights.weekday_hour_matrix(silver(spark, folder))
 
 
 def borough_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue per pickup borough and month."""
     return insights.borough_metrics(silver(spark, folder), zones(spark, folder))
 
 
 def fare_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile fare per month."""
     return approx.fare_quantiles(silver(spark, folder))
 
 
 def distinct_zone_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct zone pairs per month."""
     return approx.distinct_zone_pairs(silver(spark, folder))
 
 
 def heavy_hitter_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones holding at least 1% of all trips, with their counts."""
     return approx.heavy_hitter_zones(silver(spark, folder))
 
 
 def kpis_sampled(spark: SparkSession, folder: str, rate: float = 0.1) -> DataFrame:
+    """Total trips and revenue estimated from a Bernoulli sample of silver."""
     return approx.sampled_kpis(silver(spark, folder), rate)
 
 
@@ -367,10 +422,12 @@ def kpis_sampled(spark: SparkSession, folder: str, rate: float = 0.1) -> DataFra
 
 
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank of each zone in the pickup-to-dropoff flow graph (PageRank)."""
     return graph.flow_rank(silver(spark, folder))
 
 
 def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones clustered by the shape of their hourly demand."""
     return learning.zone_demand_clusters(silver(spark, folder))
 
 
@@ -381,6 +438,7 @@ def fare_estimate_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_forecast_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly pickups forecast for the ten busiest zones over the last week of February."""
     return learning.demand_forecast(silver(spark, folder))
 
 
