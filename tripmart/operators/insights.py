@@ -148,10 +148,9 @@ def airport_trip_metrics(silver: DataFrame, zones: DataFrame) -> DataFrame:
     airports = zones.where(F.lower(F.trim(F.col("service_zone"))) == "airport").select(
         F.col("LocationID").alias("_zone"), F.lit(True).alias("_airport")
     )
-    flagged = (
-        pairs.join(airports.withColumnRenamed("_zone", "PULocationID").withColumnRenamed("_airport", "_from"), "PULocationID", "left")
-        .join(airports.withColumnRenamed("_zone", "DOLocationID").withColumnRenamed("_airport", "_to"), "DOLocationID", "left")
-    )
+    from_airport = airports.withColumnsRenamed({"_zone": "PULocationID", "_airport": "_from"})
+    to_airport = airports.withColumnsRenamed({"_zone": "DOLocationID", "_airport": "_to"})
+    flagged = pairs.join(from_airport, "PULocationID", "left").join(to_airport, "DOLocationID", "left")
     directions = F.filter(
         F.array(
             F.when(F.col("_from"), F.lit("pickup")),

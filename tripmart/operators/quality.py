@@ -22,6 +22,8 @@ from tripmart.functions.features import TRIP_FEATURES, with_trip_features
 from tripmart.functions.exact import half_up_ratio
 
 STAGES = ("months", "required", "ranges", "year", "plausible")
+# Row counts of the quality funnel: bronze, then after each stage.
+STAGE_COUNTS = ("bronze_rows", "after_months", "after_required", "after_ranges", "after_year", "silver_rows")
 
 
 def _ts(df: DataFrame, column: str, when: dt.datetime) -> Column:
@@ -184,7 +186,7 @@ def quality_funnel(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataF
         passed.append(cond)
     counts = enriched.agg(
         F.count(F.lit(1)).alias("bronze_rows"),
-        *[F.count_if(c).alias(n) for c, n in zip(passed, ("after_months", "after_required", "after_ranges", "after_year", "silver_rows"))],
+        *[F.count_if(c).alias(n) for c, n in zip(passed, STAGE_COUNTS[1:])],
     )
     return funnel_from_counts(counts)
 
@@ -193,7 +195,7 @@ def funnel_from_counts(counts: DataFrame) -> DataFrame:
     """Add the drop columns to a row of stage counts."""
     b, m, y, s = (F.col(c) for c in ("bronze_rows", "after_months", "after_year", "silver_rows"))
     return counts.select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("bronze_rows", "after_months", "after_required", "after_ranges", "after_year", "silver_rows")],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in STAGE_COUNTS],
         (m - y).cast("bigint").alias("dropped_cleaning"),
         (b - s).cast("bigint").alias("dropped_total"),
         half_up_ratio(m - y, m, 100, 1).alias("dropped_cleaning_pct"),

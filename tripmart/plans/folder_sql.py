@@ -27,7 +27,8 @@ def _sum2(x: str) -> str:
 
 def _half_up(total: str, n: str, decimals: int = 2) -> str:
     k = 10 ** (6 - decimals)
-    mag = f"((2 * CAST(abs({total}) * 1000000 AS HUGEINT) + CAST({n} AS HUGEINT) * {k}) // (2 * CAST({n} AS HUGEINT) * {k}))"
+    units, count = f"CAST(abs({total}) * 1000000 AS HUGEINT)", f"CAST({n} AS HUGEINT)"
+    mag = f"((2 * {units} + {count} * {k}) // (2 * {count} * {k}))"
     return (
         f"CASE WHEN {n} > 0 THEN CAST(CASE WHEN {total} < 0 THEN -{mag} ELSE {mag} END AS DOUBLE) / {10**decimals} END"
     )
@@ -188,7 +189,9 @@ RAW_SCAN_SQL = f"WITH {RAW_CTE} SELECT * FROM raw"
 
 PICKUP_MONTH_SQL = f"WITH {RAW_CTE} SELECT tpep_pickup_datetime, pickup_month FROM bronze"
 
-TRIP_DURATION_SQL = f"WITH {ENRICHED_CTE} SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_duration_min FROM enriched"
+TRIP_DURATION_SQL = (
+    f"WITH {ENRICHED_CTE} SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_duration_min FROM enriched"
+)
 
 TRIP_SPEED_SQL = f"WITH {ENRICHED_CTE} SELECT trip_distance, trip_duration_min, speed_mph FROM enriched"
 

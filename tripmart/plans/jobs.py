@@ -148,7 +148,9 @@ def replace_delivery(
     merged = kept.unionByName(stamped.select(*current.columns))
     obs = Observation("replace")
     write_by_month(
-        merged.observe(obs, F.count_if(names == revised_name).alias("revised_rows"), F.collect_set(MONTH).alias("written")),
+        merged.observe(
+            obs, F.count_if(names == revised_name).alias("revised_rows"), F.collect_set(MONTH).alias("written")
+        ),
         staging_path,
     )
     staged = read_by_month(spark, staging_path, stored_schema(merged))
@@ -396,7 +398,12 @@ def gold_reconcile(spark: SparkSession, silver_path: str, gold_path: str) -> Dat
         | (F.abs(F.col("revenue_sum") - F.col("silver_revenue")) <= F.col("_rows") * 0.005 + 1e-9)
     )
     return with_silver.select(
-        "table_name", "total_trips_sum", "silver_rows", "revenue_sum", "silver_revenue", F.coalesce(ok, F.lit(False)).alias("ok")
+        "table_name",
+        "total_trips_sum",
+        "silver_rows",
+        "revenue_sum",
+        "silver_revenue",
+        F.coalesce(ok, F.lit(False)).alias("ok"),
     ).orderBy("table_name")
 
 

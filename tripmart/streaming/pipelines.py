@@ -56,7 +56,9 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def raw_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+def raw_stream(
+    spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """Raw rows of the Parquet files in ``landing``, oldest file first.
 
     ``files_per_batch`` caps the files a batch takes (all new files when
