@@ -220,3 +220,14 @@ def test_dashboard_reads_published_gold(spark, tiny_folder, built):
         "kpi_cards", "daily_revenue_trend", "hourly_profile", "weekday_totals",
         "payment_revenue_share", "top_zones", "summary_table",
     }
+
+
+def test_balanced_files_hold_the_same_rows(spark, tiny_folder, built):
+    layout = jobs.Layout(new_workspace(spark, "test-balance"))
+    paths = [folder.table_path(tiny_folder, n) for n in folder.DELIVERIES]
+    jobs.run_bronze(spark, paths, layout.bronze, balance_files=True)
+    jobs.run_silver(spark, layout.bronze, layout.silver, balance_files=True)
+    plain = read_by_month(spark, built[0].silver)
+    balanced = read_by_month(spark, layout.silver)
+    cols = RAW + [MONTH, *TRIP_FEATURES]
+    assert bag(balanced, cols) == bag(plain, cols)

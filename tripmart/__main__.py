@@ -29,6 +29,8 @@ def _parser() -> argparse.ArgumentParser:
         cmd.add_argument("--root", required=True, help="warehouse folder shared by all executors")
         if name == "bronze":
             cmd.add_argument("--raw", nargs="+", required=True, help="raw delivery files or folders")
+        if name in ("bronze", "silver"):
+            cmd.add_argument("--balance-files", action="store_true", help="rebalance rows by month before writing")
         if name == "replace-delivery":
             cmd.add_argument("--superseded", required=True, help="name of the delivery being replaced")
             cmd.add_argument("--revised", required=True, help="path of the revised delivery")
@@ -43,9 +45,9 @@ def main(argv: list[str] | None = None) -> dict:
     layout = jobs.Layout(args.root.rstrip("/"))
     run = uuid.uuid4().hex[:12]
     if args.command == "bronze":
-        result = jobs.run_bronze(spark, args.raw, layout.bronze).metrics
+        result = jobs.run_bronze(spark, args.raw, layout.bronze, balance_files=args.balance_files).metrics
     elif args.command == "silver":
-        result = jobs.run_silver(spark, layout.bronze, layout.silver).metrics
+        result = jobs.run_silver(spark, layout.bronze, layout.silver, balance_files=args.balance_files).metrics
     elif args.command == "gold":
         result = {r["table_name"]: r.asDict() for r in jobs.run_gold(spark, layout.silver, layout.gold).collect()}
     elif args.command == "replace-delivery":

@@ -76,7 +76,9 @@ class JobReport:
 # ------------------------------------------------------------------ bronze
 
 
-def run_bronze(spark: SparkSession, raw_paths: Sequence[str], bronze_path: str) -> JobReport:
+def run_bronze(
+    spark: SparkSession, raw_paths: Sequence[str], bronze_path: str, balance_files: bool = False
+) -> JobReport:
     """Stamp every raw row and write bronze partitioned by pickup month, replacing it.
 
     Fails before writing when a required column is missing.  Reports the raw
@@ -91,7 +93,7 @@ def run_bronze(spark: SparkSession, raw_paths: Sequence[str], bronze_path: str)
         F.collect_set(MONTH).alias("months"),
         F.count_if(F.col(MONTH).isNull()).alias("null_month_rows"),
     )
-    write_by_month(stamped, bronze_path)
+    write_by_month(stamped, bronze_path, balance_files=balance_files)
     got = obs.get
     rows = got["rows"]
     # The months written, observed during the write (a set bounded by the number of months).
@@ -223,7 +225,11 @@ def _silver_report(obs: Observation) -> JobReport:
 
 
 def run_silver(
-    spark: SparkSession, bronze_path: str, silver_path: str, rules: TripRules = DEFAULT_RULES
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    rules: TripRules = DEFAULT_RULES,
+    balance_files: bool = False,
 ) -> JobReport:
     """Clean and enrich bronze into silver, replacing it, partitioned by month.
 
@@ -233,7 +239,7 @@ def run_silver(
     """
     in_period = quality.keep_months(read_by_month(spark, bronze_path), rules)
     obs = Observation("silver")
-    write_by_month(_observed_silver(in_period, rules, obs), silver_path)
+    write_by_month(_observed_silver(in_period, rules, obs), silver_path, balance_files=balance_files)
     return _silver_report(obs)
 
 

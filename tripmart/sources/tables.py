@@ -20,12 +20,18 @@ from pyspark.sql import types as T
 from tripmart.config import MONTH
 
 
-def write_by_month(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_by_month(df: DataFrame, path: str, mode: str = "overwrite", balance_files: bool = False) -> None:
     """Write ``df`` partitioned by pickup month.
 
-    ``mode="overwrite"`` replaces the whole table.  No shuffle is added: each
-    task writes one file per month it holds.
+    ``mode="overwrite"`` replaces the whole table.  By default no shuffle is
+    added: each task writes one file per month it holds.  With
+    ``balance_files`` a ``REBALANCE`` hint on the month shuffles first, and
+    adaptive execution splits a large month over several tasks and merges
+    small ones, so months get few, evenly sized files without any month
+    landing in a single task.
     """
+    if balance_files:
+        df = df.hint("rebalance", MONTH)
     df.write.mode(mode).partitionBy(MONTH).parquet(path)
 
 
