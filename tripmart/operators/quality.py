@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -236,6 +236,31 @@ def rule_violations(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> Data
     )
 
 
+def rule_violation_drift(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """Per rule and month: rows breaking it, in-period rows, their share and its change since the prior month.
+
+    ``share_pct`` is rounded half up to 2 decimals; ``change_pct_points`` is
+    the share minus the previous listed month's share (null for the first
+    month, or when either month has no rows).  The window runs per rule over
+    the listed months only.
+    """
+    counts = rule_violations(bronze, rules)
+    in_period = keep_months(bronze, rules).groupBy(MONTH).agg(F.count(F.lit(1)).alias("in_rows"))
+    joined = counts.join(in_period, MONTH, "left").select(
+        "rule", MONTH, "n_rows", F.coalesce(F.col("in_rows"), F.lit(0)).cast("bigint").alias("in_rows")
+    )
+    share = half_up_ratio(F.col("n_rows"), F.col("in_rows"), 100, 2)
+    by_rule = Window.partitionBy("rule").orderBy(MONTH)
+    return (
+        joined.withColumn("share_pct", share)
+        .withColumn(
+            "change_pct_points",
+            F.round(F.col("share_pct") - F.lag("share_pct").over(by_rule), 2),
+        )
+        .orderBy("rule", MONTH)
+    )
+
+
 def silver_predicate(df: DataFrame, rules: TripRules = DEFAULT_RULES) -> Column:
     """Whether a bronze row reaches silver, as one never-null boolean over the enriched row."""
     _, flags = stage_flags(df, rules)

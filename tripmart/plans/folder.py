@@ -229,6 +229,11 @@ def rule_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.rule_violations(bronze(spark, folder)).orderBy("rule", MONTH)
 
 
+def rule_violation_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule and month, the share of in-period rows breaking it and its change since the prior month."""
+    return quality.rule_violation_drift(bronze(spark, folder))
+
+
 def vendor_reject_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per meter vendor, in-period rows, rows kept and the share rejected."""
     return quality.vendor_reject_rates(bronze(spark, folder))

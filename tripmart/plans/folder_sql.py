@@ -433,6 +433,23 @@ FROM daily_metrics ORDER BY pickup_date""",
 )
 
 
+RULE_VIOLATION_DRIFT_SQL = f"""WITH counts AS ({RULE_VIOLATION_COUNTS_SQL.replace(" ORDER BY 1, 2", "")}),
+inp AS (
+  SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS in_rows
+  FROM (SELECT * FROM yellow_2024_01 UNION ALL SELECT * FROM yellow_2024_02)
+  WHERE strftime(tpep_pickup_datetime, '%Y-%m') IN ('2024-01', '2024-02')
+  GROUP BY 1
+),
+shares AS (
+  SELECT c.rule, c.pickup_month, c.n_rows, CAST(coalesce(i.in_rows, 0) AS BIGINT) AS in_rows,
+         {_ratio("c.n_rows", "coalesce(i.in_rows, 0)", 100, 2)} AS share_pct
+  FROM counts c LEFT JOIN inp i USING (pickup_month)
+)
+SELECT rule, pickup_month, n_rows, in_rows, share_pct,
+       round(share_pct - lag(share_pct) OVER (PARTITION BY rule ORDER BY pickup_month), 2) AS change_pct_points
+FROM shares ORDER BY rule, pickup_month"""
+
+
 def named_sql() -> dict[str, str]:
     """Every query with a statement here, by query name."""
     return {
@@ -475,4 +492,5 @@ def named_sql() -> dict[str, str]:
         "airport_trip_metrics": AIRPORT_TRIP_METRICS_SQL,
         "kpi_cards": KPI_CARDS_SQL,
         "daily_summary": DAILY_SUMMARY_SQL,
+        "rule_violation_drift": RULE_VIOLATION_DRIFT_SQL,
     }
