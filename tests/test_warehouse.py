@@ -105,7 +105,9 @@ def test_missing_gold_table_is_an_error(spark, built):
         read_gold(spark, built[0].gold + "-absent", "daily_metrics").count()
 
 
-def test_replacing_a_delivery_is_exact_and_idempotent(spark, tiny_folder):
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_replacing_a_delivery_is_exact_and_idempotent(spark, tiny_folder, odd_folder, which):
+    tiny_folder = {"tiny": tiny_folder, "odd": odd_folder}[which]
     layout = jobs.Layout(new_workspace(spark, "test-replace"))
     jobs.run_bronze(spark, [folder.table_path(tiny_folder, n) for n in folder.DELIVERIES], layout.bronze)
     revised = folder.table_path(tiny_folder, folder.REVISED_FEBRUARY)
@@ -134,7 +136,9 @@ def test_replacing_a_delivery_is_exact_and_idempotent(spark, tiny_folder):
     assert bag(second.where(january), RAW + ["ingested_at"]) == first_january
 
 
-def test_reprocessing_replaces_only_listed_months(spark, tiny_folder):
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_reprocessing_replaces_only_listed_months(spark, tiny_folder, odd_folder, which):
+    tiny_folder = {"tiny": tiny_folder, "odd": odd_folder}[which]
     layout = jobs.Layout(new_workspace(spark, "test-reprocess"))
     jobs.run_bronze(spark, [folder.table_path(tiny_folder, n) for n in folder.DELIVERIES], layout.bronze)
     jobs.run_silver(spark, layout.bronze, layout.silver)
