@@ -40,14 +40,21 @@ def raw(spark: SparkSession, folder: str, names: Sequence[str] = DELIVERIES) ->
     return read_raw(spark, [table_path(folder, n) for n in names])
 
 
-def bronze(spark: SparkSession, folder: str, names: Sequence[str] = DELIVERIES) -> DataFrame:
-    """Raw rows stamped with load time, source file and pickup month."""
-    return stamp(raw(spark, folder, names))
+def bronze(spark: SparkSession, folder: str, names: Sequence[str] = DELIVERIES, lineage: bool = True) -> DataFrame:
+    """Raw rows stamped with load time, source file and pickup month.
 
+    With ``lineage=False`` only the month is added: queries that do not
+    return the lineage columns then read no file metadata at all.
+    """
+    rows = raw(spark, folder, names)
+    if lineage:
+        return stamp(rows)
+    return rows.withColumn(MONTH, month_key(PICKUP))
 
-def silver(spark: SparkSession, folder: str, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Valid, enriched trips of the rule months."""
-    return quality.clean(bronze(spark, folder), rules)
+
+def silver(spark: SparkSession, folder: str, rules: TripRules = DEFAULT_RULES, lineage: bool = True) -> DataFrame:
+    """Valid, enriched trips of the rule months (lineage columns optional, as for :func:`bronze`)."""
+    return quality.clean(bronze(spark, folder, lineage=lineage), rules)
 
 
 def zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,12 +64,12 @@ def zones(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold(spark: SparkSession, folder: str, name: str, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """One gold table computed from the folder's silver."""
-    return marts.gold_table(silver(spark, folder, rules), marts.GOLD_SPECS[name])
+    return marts.gold_table(silver(spark, folder, rules, lineage=False), marts.GOLD_SPECS[name])
 
 
 def daily_metrics_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue per pickup date straight from the raw files, writing nothing."""
-    return marts.daily_metrics(silver(spark, folder))
+    return marts.daily_metrics(silver(spark, folder, lineage=False))
 
 
 # ------------------------------------------------------------- raw tables
@@ -188,7 +195,7 @@ def ingest_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per bronze month partition, null month last."""
-    return months_present(bronze(spark, folder))
+    return months_present(bronze(spark, folder, lineage=False))
 
 
 # --------------------------------------------------------------- cleaning
@@ -221,32 +228,32 @@ def filter_plausible(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Rows after each cleaning stage and the rows dropped, in one scan."""
-    return quality.quality_funnel(bronze(spark, folder))
+    return quality.quality_funnel(bronze(spark, folder, lineage=False))
 
 
 def rule_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per rule and month, in-period rows breaking the rule, every rule tested on every row."""
-    return quality.rule_violations(bronze(spark, folder)).orderBy("rule", MONTH)
+    return quality.rule_violations(bronze(spark, folder, lineage=False)).orderBy("rule", MONTH)
 
 
 def rule_violation_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per rule and month, the share of in-period rows breaking it and its change since the prior month."""
-    return quality.rule_violation_drift(bronze(spark, folder))
+    return quality.rule_violation_drift(bronze(spark, folder, lineage=False))
 
 
 def vendor_reject_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per meter vendor, in-period rows, rows kept and the share rejected."""
-    return quality.vendor_reject_rates(bronze(spark, folder))
+    return quality.vendor_reject_rates(bronze(spark, folder, lineage=False))
 
 
 def trip_rejects_view(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows silver does not keep, tagged with the first stage they fail."""
-    return quality.tag_rejects(bronze(spark, folder))
+    return quality.tag_rejects(bronze(spark, folder, lineage=False))
 
 
 def silver_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Five per-trip means over silver."""
-    return marts.silver_summary(silver(spark, folder))
+    return marts.silver_summary(silver(spark, folder, lineage=False))
 
 
 # ------------------------------------------------------------------- gold
@@ -385,42 +392,42 @@ def zone_month_change(spark: SparkSession, folder: str) -> DataFrame:
 
 def speed_by_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, mean speed and mean duration per part of the day."""
-    return insights.speed_by_time_of_day(silver(spark, folder))
+    return insights.speed_by_time_of_day(silver(spark, folder, lineage=False))
 
 
 def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, revenue and mean duration per pickup and dropoff zone pair."""
-    return insights.zone_pair_flows(silver(spark, folder))
+    return insights.zone_pair_flows(silver(spark, folder, lineage=False))
 
 
 def weekday_hour_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and mean fare per day of week and pickup hour."""
-    return insights.weekday_hour_matrix(silver(spark, folder))
+    return insights.weekday_hour_matrix(silver(spark, folder, lineage=False))
 
 
 def borough_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue per pickup borough and month."""
-    return insights.borough_metrics(silver(spark, folder), zones(spark, folder))
+    return insights.borough_metrics(silver(spark, folder, lineage=False), zones(spark, folder))
 
 
 def fare_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile fare per month."""
-    return approx.fare_quantiles(silver(spark, folder))
+    return approx.fare_quantiles(silver(spark, folder, lineage=False))
 
 
 def distinct_zone_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of distinct zone pairs per month."""
-    return approx.distinct_zone_pairs(silver(spark, folder))
+    return approx.distinct_zone_pairs(silver(spark, folder, lineage=False))
 
 
 def heavy_hitter_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Pickup zones holding at least 1% of all trips, with their counts."""
-    return approx.heavy_hitter_zones(silver(spark, folder))
+    return approx.heavy_hitter_zones(silver(spark, folder, lineage=False))
 
 
 def kpis_sampled(spark: SparkSession, folder: str, rate: float = 0.1) -> DataFrame:
     """Total trips and revenue estimated from a Bernoulli sample of silver."""
-    return approx.sampled_kpis(silver(spark, folder), rate)
+    return approx.sampled_kpis(silver(spark, folder, lineage=False), rate)
 
 
 # ----------------------------------------------------------- graph and models
@@ -428,28 +435,28 @@ def kpis_sampled(spark: SparkSession, folder: str, rate: float = 0.1) -> DataFra
 
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Rank of each zone in the pickup-to-dropoff flow graph (PageRank)."""
-    return graph.flow_rank(silver(spark, folder))
+    return graph.flow_rank(silver(spark, folder, lineage=False))
 
 
 def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Pickup zones clustered by the shape of their hourly demand."""
-    return learning.zone_demand_clusters(silver(spark, folder))
+    return learning.zone_demand_clusters(silver(spark, folder, lineage=False))
 
 
 def fare_estimate_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fare model trained before 22 February and scored after it; the model is saved first."""
     model_path = f"{new_workspace(spark, 'fare-model')}/model"
-    return learning.fare_model_report(silver(spark, folder), model_path)
+    return learning.fare_model_report(silver(spark, folder, lineage=False), model_path)
 
 
 def demand_forecast_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly pickups forecast for the ten busiest zones over the last week of February."""
-    return learning.demand_forecast(silver(spark, folder))
+    return learning.demand_forecast(silver(spark, folder, lineage=False))
 
 
 def dashboard_snapshot(spark: SparkSession, folder: str, month: str = "2024-02") -> DataFrame:
     """All dashboard reports for one month, from gold tables built off a single silver scan."""
-    rollup = marts.trip_rollup(silver(spark, folder)).checkpoint(eager=True)
+    rollup = marts.trip_rollup(silver(spark, folder, lineage=False)).checkpoint(eager=True)
     gold_tables = {name: marts.gold_from_rollup(rollup, spec, sort=False) for name, spec in marts.GOLD_SPECS.items()}
     return reports.dashboard_snapshot(gold_tables, month)
 
@@ -461,4 +468,4 @@ def fare_component_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_trip_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Trips picked up at or dropped at airport zones, per month and direction."""
-    return insights.airport_trip_metrics(silver(spark, folder), zones(spark, folder))
+    return insights.airport_trip_metrics(silver(spark, folder, lineage=False), zones(spark, folder))

@@ -109,7 +109,7 @@ def raw_to_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def trip_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined rows: everything bronze holds that silver drops, with the failing stage."""
     layout = _layout(spark, "rejects")
-    jobs.run_rejects(spark, bronze(spark, folder), layout.quarantine)
+    jobs.run_rejects(spark, bronze(spark, folder, lineage=False), layout.quarantine)
     return jobs.read_rejects(spark, layout.quarantine)
 
 
