@@ -58,7 +58,9 @@ def borough_metrics(silver: DataFrame, zones: DataFrame) -> DataFrame:
         exact_sum("fare_amount").alias("_fare"),
         value_count("fare_amount").alias("_n_fare"),
     )
-    lookup = zones.select(F.col("LocationID").alias("PULocationID"), F.trim(F.col("Borough")).alias("borough"))
+    # Leading and trailing white space of any kind is removed; case and accents stay.
+    borough = F.regexp_replace(F.col("Borough"), r"^\s+|\s+$", "")
+    lookup = zones.select(F.col("LocationID").alias("PULocationID"), borough.alias("borough"))
     joined = per_zone.join(lookup, "PULocationID", "left")
     return (
         joined.groupBy("borough", MONTH)
@@ -145,7 +147,8 @@ def airport_trip_metrics(silver: DataFrame, zones: DataFrame) -> DataFrame:
         mean("avg_duration_min", "trip_duration_min"),
     ]
     pairs = silver.groupBy(MONTH, "PULocationID", "DOLocationID").agg(*partials(measures))
-    airports = zones.where(F.lower(F.trim(F.col("service_zone"))) == "airport").select(
+    service = F.lower(F.regexp_replace(F.col("service_zone"), r"^\s+|\s+$", ""))
+    airports = zones.where(service == "airport").select(
         F.col("LocationID").alias("_zone"), F.lit(True).alias("_airport")
     )
     from_airport = airports.withColumnsRenamed({"_zone": "PULocationID", "_airport": "_from"})

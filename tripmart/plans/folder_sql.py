@@ -330,7 +330,7 @@ SELECT pickup_dayofweek, pickup_hour, count(*) AS total_trips, {_mean2("fare_amo
 FROM silver GROUP BY pickup_dayofweek, pickup_hour ORDER BY pickup_dayofweek, pickup_hour"""
 
 BOROUGH_METRICS_SQL = f"""WITH {SILVER_CTE}
-SELECT trim(z.Borough) AS borough, s.pickup_month, count(*) AS total_trips,
+SELECT regexp_replace(z.Borough, '^\\s+|\\s+$', '', 'g') AS borough, s.pickup_month, count(*) AS total_trips,
        {_sum2("s.fare_amount")} AS total_revenue
 FROM silver s LEFT JOIN taxi_zones z ON s.PULocationID = z.LocationID
 GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2"""
@@ -400,7 +400,9 @@ SELECT source_name, pickup_month, count(*) AS n_rows,
 FROM gaps GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST"""
 
 AIRPORT_TRIP_METRICS_SQL = f"""WITH {SILVER_CTE},
-airports AS (SELECT LocationID FROM taxi_zones WHERE lower(trim(service_zone)) = 'airport'),
+airports AS (
+  SELECT LocationID FROM taxi_zones WHERE lower(regexp_replace(service_zone, '^\\s+|\\s+$', '', 'g')) = 'airport'
+),
 legs AS (
   SELECT 'pickup' AS direction, * FROM silver WHERE PULocationID IN (SELECT LocationID FROM airports)
   UNION ALL
