@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.config import DEFAULT_RULES, DROPOFF, MONTH, PICKUP, TripRules
-from tripmart.functions.features import TRIP_FEATURES, with_trip_features
+from tripmart.functions.features import with_trip_features
 from tripmart.functions.exact import half_up_ratio
 
 STAGES = ("months", "required", "ranges", "year", "plausible")
@@ -288,18 +288,3 @@ def vendor_reject_rates(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) ->
         .orderBy("VendorID")
     )
 
-
-__all__ = [
-    "STAGES",
-    "TRIP_FEATURES",
-    "clean",
-    "drop_incomplete",
-    "keep_in_ranges",
-    "keep_months",
-    "keep_plausible",
-    "keep_year",
-    "quality_funnel",
-    "rule_violations",
-    "tag_rejects",
-    "vendor_reject_rates",
-]
