@@ -41,7 +41,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> dict:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"tripmart-{args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"tripmart-{args.command}")
+        # A batch job needs no web page; progress is reported through the printed counts.
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     layout = jobs.Layout(args.root.rstrip("/"))
     run = uuid.uuid4().hex[:12]
     if args.command == "bronze":
