@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.config import ALL_MONTHS, MONTH
-from tripmart.functions.exact import exact, exact_sum, half_up_ratio, mean_unrounded, round2, value_count
+from tripmart.functions.exact import exact, exact_sum, half_up_ratio, mean_unrounded, value_count
 from tripmart.functions.features import payment_label
 
 TOP_ZONES = 15
