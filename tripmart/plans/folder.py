@@ -62,9 +62,17 @@ def zones(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, ZONES))
 
 
-def gold(spark: SparkSession, folder: str, name: str, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """One gold table computed from the folder's silver."""
-    return marts.gold_table(silver(spark, folder, rules, lineage=False), marts.GOLD_SPECS[name])
+def gold(spark: SparkSession, folder: str, name: str, rules: TripRules = DEFAULT_RULES, sort: bool = True) -> DataFrame:
+    """One gold table computed from the folder's silver.
+
+    Reports that aggregate or order the table again take it unsorted
+    (``sort=False``), which saves the global sort's range shuffle.
+    """
+    return marts.gold_table(silver(spark, folder, rules, lineage=False), marts.GOLD_SPECS[name], sort=sort)
+
+
+def _unsorted(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return gold(spark, folder, name, sort=False)
 
 
 def daily_metrics_from_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,37 +302,37 @@ def month_slice(spark: SparkSession, folder: str, month: str = "2024-02") -> Dat
 
 def kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline KPIs from the daily gold table."""
-    return reports.kpis(daily_metrics(spark, folder))
+    return reports.kpis(_unsorted(spark, folder, "daily_metrics"))
 
 
 def kpi_cards(spark: SparkSession, folder: str, month: str = ALL_MONTHS) -> DataFrame:
     """The headline KPIs formatted for display."""
-    return reports.kpi_cards(reports.kpis(daily_metrics(spark, folder), month))
+    return reports.kpi_cards(reports.kpis(_unsorted(spark, folder, "daily_metrics"), month))
 
 
 def daily_summary(spark: SparkSession, folder: str, month: str = ALL_MONTHS) -> DataFrame:
     """The daily gold table formatted as the dashboard's summary table."""
-    return reports.summary_table(daily_metrics(spark, folder), month)
+    return reports.summary_table(_unsorted(spark, folder, "daily_metrics"), month)
 
 
 def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline KPIs for every month and for all months together."""
-    return reports.monthly_kpis(daily_metrics(spark, folder))
+    return reports.monthly_kpis(_unsorted(spark, folder, "daily_metrics"))
 
 
 def hourly_profile(spark: SparkSession, folder: str, month: str = ALL_MONTHS) -> DataFrame:
     """Mean trips per month row for each pickup hour."""
-    return reports.hourly_profile(hourly_metrics(spark, folder), month)
+    return reports.hourly_profile(_unsorted(spark, folder, "hourly_metrics"), month)
 
 
 def hourly_avg_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Mean trips per month row for each pickup hour, over all months."""
-    return reports.hourly_avg_trips(hourly_metrics(spark, folder))
+    return reports.hourly_avg_trips(_unsorted(spark, folder, "hourly_metrics"))
 
 
 def weekday_totals(spark: SparkSession, folder: str, month: str = ALL_MONTHS) -> DataFrame:
     """Trips per day of week summed over months, Sunday first."""
-    return reports.weekday_totals(weekday_metrics(spark, folder), month)
+    return reports.weekday_totals(_unsorted(spark, folder, "weekday_metrics"), month)
 
 
 def payment_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,37 +342,37 @@ def payment_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_revenue_share(spark: SparkSession, folder: str, month: str = ALL_MONTHS) -> DataFrame:
     """Revenue per payment label and its share of all revenue."""
-    return reports.payment_revenue_share(payment_metrics(spark, folder), month)
+    return reports.payment_revenue_share(_unsorted(spark, folder, "payment_metrics"), month)
 
 
 def payment_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue shares per payment label for every month and for all months."""
-    return reports.payment_share_by_month(payment_metrics(spark, folder))
+    return reports.payment_share_by_month(_unsorted(spark, folder, "payment_metrics"))
 
 
 def available_months(spark: SparkSession, folder: str) -> DataFrame:
     """Months the daily gold table covers."""
-    return reports.available_months(daily_metrics(spark, folder))
+    return reports.available_months(_unsorted(spark, folder, "daily_metrics"))
 
 
 def daily_revenue_trend(spark: SparkSession, folder: str, month: str = ALL_MONTHS) -> DataFrame:
     """Daily revenue in date order, labelled weekend or weekday."""
-    return reports.daily_revenue_trend(daily_metrics(spark, folder), month)
+    return reports.daily_revenue_trend(_unsorted(spark, folder, "daily_metrics"), month)
 
 
 def daily_revenue_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue with trailing seven-day revenue and mean trips."""
-    return reports.daily_revenue_rolling(daily_metrics(spark, folder))
+    return reports.daily_revenue_rolling(_unsorted(spark, folder, "daily_metrics"))
 
 
 def top_zones(spark: SparkSession, folder: str, month: str = ALL_MONTHS) -> DataFrame:
     """The 15 pickup zones with the most revenue."""
-    return reports.top_zones(zone_metrics(spark, folder), month)
+    return reports.top_zones(_unsorted(spark, folder, "zone_metrics"), month)
 
 
 def top_zones_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 top revenue zones of every month and of all months, ranked."""
-    return reports.top_zones_by_month(zone_metrics(spark, folder))
+    return reports.top_zones_by_month(_unsorted(spark, folder, "zone_metrics"))
 
 
 def top_zones_named(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,17 +382,17 @@ def top_zones_named(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_hour_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Busiest pickup hour, and evening-peak against small-hours volume."""
-    return reports.peak_hour_ratio(hourly_metrics(spark, folder))
+    return reports.peak_hour_ratio(_unsorted(spark, folder, "hourly_metrics"))
 
 
 def weekend_weekday_split(spark: SparkSession, folder: str) -> DataFrame:
     """Days, trips and revenue of weekend and weekday dates, with per-day means."""
-    return reports.weekend_weekday_split(daily_metrics(spark, folder))
+    return reports.weekend_weekday_split(_unsorted(spark, folder, "daily_metrics"))
 
 
 def zone_month_change(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue per zone in January and February and the change in trips."""
-    return reports.zone_month_change(zone_metrics(spark, folder))
+    return reports.zone_month_change(_unsorted(spark, folder, "zone_metrics"))
 
 
 # ------------------------------------------------------- silver analyses
