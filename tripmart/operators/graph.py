@@ -7,8 +7,8 @@ Zones without outgoing trips hand their rank to all zones uniformly, just
 like the teleport term, so the rank vector is proportional to the solution
 of the leaky system ``x = (1 - d)/N + d * P x`` in which that rank is simply
 dropped; the result is ``x`` normalised to sum 1.  Each power step of the
-leaky system reads the previous vector once (a join along the edges and a
-grouped sum), so several steps chain into one plan; the lineage is cut with
+leaky system reads the previous vector once (a join along the edges, then
+one grouped sum with the teleport rows), so several steps chain into one plan; the lineage is cut with
 ``checkpoint`` every few steps, and iteration stops when the L1 change over
 those steps falls below the tolerance.
 """
@@ -47,16 +47,15 @@ def flow_rank(
     teleport = (1.0 - damping) / n
 
     ranks = nodes.select("zone_id", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    base = nodes.select("zone_id", F.lit(teleport).alias("part"))
     previous = ranks
     for step in range(1, max_steps + 1):
-        sent = (
-            moves.join(ranks.withColumnRenamed("zone_id", "src"), "src")
-            .groupBy(F.col("dst").alias("zone_id"))
-            .agg(F.sum(F.col("p") * F.col("rank")).alias("inflow"))
-        )
-        ranks = nodes.join(sent, "zone_id", "left").select(
-            "zone_id", (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank")
+        # Each zone's new rank is its teleport share plus the damped rank flowing in along its
+        # in-edges: one grouped sum over the teleport rows and the edge contributions.
+        flow = moves.join(ranks.withColumnRenamed("zone_id", "src"), "src").select(
+            F.col("dst").alias("zone_id"), (F.lit(damping) * F.col("p") * F.col("rank")).alias("part")
         )
+        ranks = base.unionByName(flow).groupBy("zone_id").agg(F.sum("part").alias("rank"))
         if step % steps_per_checkpoint == 0 or step == max_steps:
             ranks = ranks.checkpoint(eager=True)
             change = (
