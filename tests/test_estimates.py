@@ -135,3 +135,11 @@ def test_zone_clusters_cover_every_pickup_zone(silver_df, con):
     rows = learning.zone_demand_clusters(silver_df).collect()
     assert {r["PULocationID"] for r in rows} == zones
     assert all(0 <= r["peak_hour"] <= 23 for r in rows)
+
+
+def test_graph_and_clusters_accept_empty_silver(silver_df):
+    empty = silver_df.where("false")
+    assert graph.flow_rank(empty).collect() == []
+    assert learning.zone_demand_clusters(empty).collect() == []
+    assert learning.demand_forecast(empty).collect() == []
+    assert approx.heavy_hitter_zones(empty).collect() == []

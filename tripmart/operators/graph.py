@@ -42,6 +42,8 @@ def flow_rank(
         .checkpoint(eager=True)
     )
     n = nodes.count()
+    if n == 0:
+        return nodes.select("zone_id", F.lit(None).cast("double").alias("rank"))
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     moves = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint(eager=True)
     teleport = (1.0 - damping) / n
