@@ -148,17 +148,17 @@ def test_reprocessing_replaces_only_listed_months(spark, tiny_folder, odd_folder
         spark, layout.bronze, folder.ORIGINAL_FEBRUARY, folder.table_path(tiny_folder, folder.REVISED_FEBRUARY),
         f"{layout.staging}/bronze",
     )
-    jobs.reprocess_months(spark, layout.bronze, layout.silver, ["2024-02"], f"{layout.staging}/s1")
+    jobs.reprocess_months(spark, layout.bronze, layout.silver, ["2024-02"])
     after = read_by_month(spark, layout.silver)
     assert bag(after.where(F.col(MONTH) == "2024-01"), after.columns) == january_before
     fresh = quality.clean(read_by_month(spark, layout.bronze)).where(F.col(MONTH) == "2024-02")
     cols = RAW + [MONTH, *TRIP_FEATURES]
     assert bag(after.where(F.col(MONTH) == "2024-02"), cols) == bag(fresh, cols)
     after_rows = bag(after, cols)
-    jobs.reprocess_months(spark, layout.bronze, layout.silver, ["2024-02"], f"{layout.staging}/s2")
+    jobs.reprocess_months(spark, layout.bronze, layout.silver, ["2024-02"])
     assert bag(read_by_month(spark, layout.silver), cols) == after_rows
     with pytest.raises(ValueError):
-        jobs.reprocess_months(spark, layout.bronze, layout.silver, ["2023-12"], f"{layout.staging}/s3")
+        jobs.reprocess_months(spark, layout.bronze, layout.silver, ["2023-12"])
 
 
 def test_reprocessing_a_month_without_valid_rows_empties_it(spark, tiny_folder):
@@ -172,7 +172,7 @@ def test_reprocessing_a_month_without_valid_rows_empties_it(spark, tiny_folder):
     raw = folder.raw(spark, tiny_folder, ["yellow_2024_01"])
     raw.where(F.month("tpep_pickup_datetime") == 1).write.parquet(only_january)
     jobs.run_bronze(spark, [only_january], layout.bronze)
-    jobs.reprocess_months(spark, layout.bronze, layout.silver, ["2024-02"], f"{layout.staging}/s")
+    jobs.reprocess_months(spark, layout.bronze, layout.silver, ["2024-02"])
     after = read_by_month(spark, layout.silver)
     assert after.where(F.col(MONTH) == "2024-02").count() == 0
     assert bag(after.where(F.col(MONTH) == "2024-01"), RAW) == january

@@ -60,9 +60,7 @@ def main(argv: list[str] | None = None) -> dict:
             spark, layout.bronze, args.superseded, args.revised, f"{layout.staging}/bronze-{run}"
         ).metrics
     elif args.command == "reprocess":
-        result = jobs.reprocess_months(
-            spark, layout.bronze, layout.silver, args.months, f"{layout.staging}/silver-{run}"
-        ).metrics
+        result = jobs.reprocess_months(spark, layout.bronze, layout.silver, args.months).metrics
     else:
         jobs.refresh_gold_months(spark, layout.silver, layout.gold, args.months, f"{layout.staging}/gold-{run}")
         result = {"months": args.months}

@@ -248,13 +248,15 @@ def reprocess_months(
     bronze_path: str,
     silver_path: str,
     months: Sequence[str],
-    staging_path: str,
     rules: TripRules = DEFAULT_RULES,
 ) -> JobReport:
     """Recompute silver for the listed months from current bronze, replacing only those partitions.
 
-    A listed month with no valid rows is emptied.  Other months' files are
-    not touched, and gold is left alone.
+    The new rows go straight into silver by dynamic partition overwrite: the
+    job reads bronze, not silver, so nothing it reads is replaced, and the
+    overwrite commits only when every task has finished.  A listed month with
+    no valid rows is emptied.  Other months' files are not touched, and gold
+    is left alone.
     """
     months = tuple(months)
     unknown = [m for m in months if m not in rules.months]
@@ -265,9 +267,7 @@ def reprocess_months(
     obs = Observation("reprocess")
     fresh = _observed_silver(in_period, scoped, obs)
     months_obs = Observation("reprocess_months")
-    write_by_month(fresh.observe(months_obs, F.collect_set(MONTH).alias("written")), staging_path)
-    staged = read_by_month(spark, staging_path, stored_schema(fresh))
-    replace_months(staged, silver_path)
+    replace_months(fresh.observe(months_obs, F.collect_set(MONTH).alias("written")), silver_path)
     written = months_obs.get["written"]
     _clear_emptied_months(spark, silver_path, [m for m in months if m not in written])
     return JobReport(dict(_silver_report(obs).metrics, months=list(months)))

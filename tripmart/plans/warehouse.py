@@ -136,7 +136,7 @@ def silver_reprocess_month(spark: SparkSession, folder: str, months=("2024-02",)
     layout = _layout(spark, "reprocess")
     _build_silver(spark, folder, layout)
     _revised_bronze(spark, folder, layout)
-    jobs.reprocess_months(spark, layout.bronze, layout.silver, months, f"{layout.staging}/silver")
+    jobs.reprocess_months(spark, layout.bronze, layout.silver, months)
     return silver_columns(read_by_month(spark, layout.silver))
 
 
@@ -145,7 +145,7 @@ def gold_month_refresh(spark: SparkSession, folder: str, months=("2024-02",)) ->
     layout = _layout(spark, "gold-refresh")
     _build_gold(spark, folder, layout)
     _revised_bronze(spark, folder, layout)
-    jobs.reprocess_months(spark, layout.bronze, layout.silver, months, f"{layout.staging}/silver")
+    jobs.reprocess_months(spark, layout.bronze, layout.silver, months)
     jobs.refresh_gold_months(spark, layout.silver, layout.gold, months, f"{layout.staging}/gold")
     return read_gold(spark, layout.gold, "daily_metrics").orderBy(*marts.DAILY.sort_columns())
 
