@@ -53,3 +53,25 @@ def test_gold_scan_reads_only_needed_columns(spark, small_folder):
 def test_no_python_evaluation(spark, small_folder, name):
     text = plan(getattr(folder, name)(spark, small_folder))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+CROSS_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+IN_MEMORY = [
+    "daily_metrics_from_raw", "raw_scan", "table_profile", "duplicate_trips", "out_of_period_trips", "revision_diff",
+    "ingest_metadata", "partition_inventory", "filter_plausible", "quality_funnel", "rule_violation_counts",
+    "rule_violation_drift", "vendor_reject_rates", "silver_summary", "hourly_metrics", "weekday_metrics",
+    "monthly_kpis", "kpi_cards", "daily_summary", "hourly_profile", "weekday_totals", "payment_labels",
+    "payment_revenue_share", "payment_share_by_month", "available_months", "daily_revenue_trend",
+    "daily_revenue_rolling", "top_zones", "top_zones_by_month", "top_zones_named", "peak_hour_ratio",
+    "weekend_weekday_split", "zone_month_change", "speed_by_time_of_day", "zone_pair_flows",
+    "weekday_hour_matrix", "borough_metrics", "airport_trip_metrics", "fare_component_audit",
+    "fare_quantiles_approx", "distinct_zone_pairs_approx", "heavy_hitter_zones", "kpis_sampled",
+    "demand_forecast_hourly",
+]
+
+
+@pytest.mark.parametrize("name", IN_MEMORY)
+def test_no_cross_joins_or_python(spark, tiny_folder, name):
+    text = plan(getattr(folder, name)(spark, tiny_folder))
+    assert not any(node in text for node in CROSS_NODES + PYTHON_NODES)
