@@ -235,3 +235,33 @@ def test_balanced_files_hold_the_same_rows(spark, tiny_folder, built):
     balanced = read_by_month(spark, layout.silver)
     cols = RAW + [MONTH, *TRIP_FEATURES]
     assert bag(balanced, cols) == bag(plain, cols)
+
+
+def test_ledger_tracks_files_and_months(spark, tiny_folder):
+    layout = jobs.Layout(new_workspace(spark, "test-ledger"))
+    jobs.run_bronze(spark, [folder.table_path(tiny_folder, n) for n in folder.DELIVERIES], layout.bronze)
+
+    def per_file(df):
+        return {(r[0].rsplit("/", 1)[-1], r[1]): r[2] for r in df.collect()}
+
+    def counted(bronze):
+        return per_file(bronze.groupBy("source_file", MONTH).count())
+
+    assert per_file(jobs.read_ledger(spark, layout.bronze)) == counted(read_by_month(spark, layout.bronze))
+    revised = folder.table_path(tiny_folder, folder.REVISED_FEBRUARY)
+    jobs.replace_delivery(spark, layout.bronze, folder.ORIGINAL_FEBRUARY, revised, f"{layout.staging}/r1")
+    after = read_by_month(spark, layout.bronze)
+    assert per_file(jobs.read_ledger(spark, layout.bronze)) == counted(after)
+    assert not any(name == "yellow_2024_02.parquet" for name, _ in per_file(jobs.read_ledger(spark, layout.bronze)))
+
+
+def test_replacement_without_a_ledger_scans_bronze(spark, tiny_folder):
+    from tripmart.sources.tables import write_by_month
+
+    layout = jobs.Layout(new_workspace(spark, "test-no-ledger"))
+    write_by_month(folder.bronze(spark, tiny_folder), layout.bronze)
+    assert jobs.read_ledger(spark, layout.bronze) is None
+    revised = folder.table_path(tiny_folder, folder.REVISED_FEBRUARY)
+    jobs.replace_delivery(spark, layout.bronze, folder.ORIGINAL_FEBRUARY, revised, f"{layout.staging}/r")
+    names = {r[0].rsplit("/", 1)[-1] for r in read_by_month(spark, layout.bronze).select("source_file").distinct().collect()}
+    assert names == {"yellow_2024_01.parquet", "yellow_2024_02_rev.parquet"}

@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -75,6 +76,27 @@ class JobReport:
 
 # ------------------------------------------------------------------ bronze
 
+# Folder beside the bronze partitions holding rows per source file and month. Spark's file
+# listing skips names starting with an underscore, so readers of bronze never see it.
+LEDGER = "_ledger"
+
+
+def ledger_path(bronze_path: str) -> str:
+    return f"{bronze_path}/{LEDGER}"
+
+
+def read_ledger(spark: SparkSession, bronze_path: str) -> DataFrame | None:
+    """Rows per (source file, month) of bronze, as recorded by the batch jobs; None if absent."""
+    try:
+        return spark.read.parquet(ledger_path(bronze_path))
+    except AnalysisException:
+        return None
+
+
+def _ledger_rows(bronze: DataFrame) -> DataFrame:
+    return bronze.groupBy("source_file", MONTH).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 
 def run_bronze(
     spark: SparkSession, raw_paths: Sequence[str], bronze_path: str, balance_files: bool = False
@@ -83,7 +105,8 @@ def run_bronze(
 
     Fails before writing when a required column is missing.  Reports the raw
     row and column counts, the schema and the month partitions written (a
-    null month is listed as ``None``).
+    null month is listed as ``None``), and records rows per source file and
+    month in the ledger beside bronze (:func:`read_ledger`).
     """
     raw = read_raw(spark, raw_paths)
     obs = Observation("bronze")
@@ -94,6 +117,8 @@ def run_bronze(
         F.count_if(F.col(MONTH).isNull()).alias("null_month_rows"),
     )
     write_by_month(stamped, bronze_path, balance_files=balance_files)
+    # The ledger reads only the file and month columns of what was just written.
+    _ledger_rows(read_by_month(spark, bronze_path)).write.mode("overwrite").parquet(ledger_path(bronze_path))
     got = obs.get
     rows = got["rows"]
     # The months written, observed during the write (a set bounded by the number of months).
@@ -123,7 +148,9 @@ def replace_delivery(
     of other deliveries in them are kept as they are.  Rows already taken
     from the revision are replaced too, so applying the same revision again
     leaves bronze unchanged.  ``superseded`` is the delivery's name (its file
-    name without ``.parquet``).
+    name without ``.parquet``).  The months to rewrite come from the ledger
+    when bronze has one, so finding them does not scan bronze; the ledger is
+    then brought up to date.
     """
     current = read_by_month(spark, bronze_path)
     target = StructType([f for f in current.schema.fields if f.name not in (MONTH, "ingested_at", "source_file")])
@@ -135,14 +162,9 @@ def replace_delivery(
     names = source_name("source_file")
     # Months holding rows of either delivery: bounded by the number of months, so the
     # list comes to the driver and prunes partitions in the reads below.
-    touched = [
-        r[MONTH]
-        for r in current.where(names.isin(superseded, revised_name))
-        .select(MONTH)
-        .union(stamped.select(MONTH))
-        .distinct()
-        .collect()
-    ]
+    ledger = read_ledger(spark, bronze_path)
+    holding = (ledger if ledger is not None else current).where(names.isin(superseded, revised_name))
+    touched = [r[MONTH] for r in holding.select(MONTH).union(stamped.select(MONTH)).distinct().collect()]
     in_touched = F.col(MONTH).isin(*[m for m in touched if m is not None])
     if None in touched:
         in_touched = in_touched | F.col(MONTH).isNull()
@@ -159,6 +181,12 @@ def replace_delivery(
     replace_months(staged, bronze_path)
     written = obs.get["written"]
     _clear_emptied_months(spark, bronze_path, [m for m in touched if m not in written])
+    if ledger is not None:
+        # Entries of the two deliveries are replaced by the revision's, counted from the staged rows.
+        fresh = _ledger_rows(staged.where(names == revised_name))
+        updated = ledger.where(~names.isin(superseded, revised_name)).unionByName(fresh)
+        updated.write.mode("overwrite").parquet(f"{staging_path}/{LEDGER}")
+        spark.read.parquet(f"{staging_path}/{LEDGER}").write.mode("overwrite").parquet(ledger_path(bronze_path))
     return JobReport({"revised_rows": obs.get["revised_rows"], "months": touched})
 
 
