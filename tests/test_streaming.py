@@ -66,3 +66,17 @@ def test_window_stream_counts_late_rows(spark, tiny_folder):
     expected = silver.groupBy(F.window("tpep_pickup_datetime", "15 minutes").alias("w"), "PULocationID").count()
     assert got.count() == expected.count()
     assert got.agg(F.sum("total_trips")).first()[0] == silver.count()
+
+
+def test_batch_rewrites_refuse_stream_written_tables(spark, tiny_folder):
+    import pytest
+
+    from tripmart.plans import jobs
+
+    ws = new_workspace(spark, "test-stream-guard")
+    landing, bronze, ckpt = f"{ws}/landing", f"{ws}/bronze", f"{ws}/ckpt"
+    folder.raw(spark, tiny_folder, ["yellow_2024_01"]).write.parquet(landing)
+    pipelines.ingest_stream(spark, landing, bronze, ckpt, RAW_SCHEMA).awaitTermination()
+    revised = folder.table_path(tiny_folder, folder.REVISED_FEBRUARY)
+    with pytest.raises(ValueError, match="streaming sink"):
+        jobs.replace_delivery(spark, bronze, folder.ORIGINAL_FEBRUARY, revised, f"{ws}/staging")

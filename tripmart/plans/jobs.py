@@ -34,6 +34,7 @@ from tripmart.sources.tables import (
     stored_schema,
     union_all,
     write_by_month,
+    written_by_stream,
     write_gold,
 )
 
@@ -152,6 +153,7 @@ def replace_delivery(
     when bronze has one, so finding them does not scan bronze; the ledger is
     then brought up to date.
     """
+    _refuse_stream_table(spark, bronze_path)
     current = read_by_month(spark, bronze_path)
     target = StructType([f for f in current.schema.fields if f.name not in (MONTH, "ingested_at", "source_file")])
     revised_name = revised_path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
@@ -190,6 +192,12 @@ def replace_delivery(
     return JobReport({"revised_rows": obs.get["revised_rows"], "months": touched})
 
 
+def _refuse_stream_table(spark: SparkSession, path: str) -> None:
+    """Batch rewrites of a stream-written table would be invisible to its readers; refuse them."""
+    if written_by_stream(spark, path):
+        raise ValueError(f"{path} was written by a streaming sink; rewrite it with the stream, not a batch job")
+
+
 def _stamp_with_file(revision: DataFrame) -> DataFrame:
     """Stamp conformed revision rows, taking the source file from the carried ``_file`` column."""
     return stamp(revision.withColumnRenamed("_file", "source_file"), source_file=F.col("source_file"))
@@ -286,6 +294,7 @@ def reprocess_months(
     no valid rows is emptied.  Other months' files are not touched, and gold
     is left alone.
     """
+    _refuse_stream_table(spark, silver_path)
     months = tuple(months)
     unknown = [m for m in months if m not in rules.months]
     if unknown:

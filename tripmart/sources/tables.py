@@ -65,6 +65,17 @@ def read_by_month(spark: SparkSession, path: str, schema: T.StructType | None =
     return spark.read.schema(schema).parquet(path)
 
 
+def written_by_stream(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written by a streaming file sink (it then carries a commit log).
+
+    Readers of such a table list only the files in its log, so files a batch
+    job adds later would stay invisible.
+    """
+    jvm = spark.sparkContext._jvm
+    log = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_spark_metadata")
+    return bool(log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log))
+
+
 def write_gold(df: DataFrame, path: str) -> None:
     """Replace a gold table with ``df`` in its sorted order."""
     df.write.mode("overwrite").parquet(path)
