@@ -5,7 +5,11 @@ Parquet.  Row counts are gathered with ``DataFrame.observe`` during the write
 itself, so no job re-runs its plan just to count.  Jobs that read a table
 and then replace part of it first write the new rows to a staging folder
 (cutting the lineage), so the replacing write never reads what it removes and
-a retried task recomputes from the staged copy.
+a retried task recomputes from the staged copy.  Bronze carries a small
+ledger of rows per source file and month, which tells a delivery
+replacement which months to rewrite without scanning bronze.  Tables written
+by a streaming sink are refused by the rewriting jobs, since their readers
+follow the sink's commit log.
 """
 
 from __future__ import annotations
