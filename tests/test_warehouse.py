@@ -265,3 +265,13 @@ def test_replacement_without_a_ledger_scans_bronze(spark, tiny_folder):
     jobs.replace_delivery(spark, layout.bronze, folder.ORIGINAL_FEBRUARY, revised, f"{layout.staging}/r")
     names = {r[0].rsplit("/", 1)[-1] for r in read_by_month(spark, layout.bronze).select("source_file").distinct().collect()}
     assert names == {"yellow_2024_01.parquet", "yellow_2024_02_rev.parquet"}
+
+
+def test_rebuilt_ledger_matches_bronze(spark, tiny_folder):
+    from tripmart.sources.tables import write_by_month
+
+    layout = jobs.Layout(new_workspace(spark, "test-rebuild-ledger"))
+    write_by_month(folder.bronze(spark, tiny_folder), layout.bronze)
+    assert jobs.read_ledger(spark, layout.bronze) is None
+    ledger = jobs.rebuild_ledger(spark, layout.bronze)
+    assert ledger.agg(F.sum("n_rows")).first()[0] == read_by_month(spark, layout.bronze).count()

@@ -6,6 +6,7 @@
     spark-submit -m tripmart replace-delivery --root /warehouse/taxi --superseded yellow_2024_02 --revised /landing/yellow_2024_02_rev.parquet
     spark-submit -m tripmart reprocess --root /warehouse/taxi --months 2024-02
     spark-submit -m tripmart refresh-gold --root /warehouse/taxi --months 2024-02
+    spark-submit -m tripmart rebuild-ledger --root /warehouse/taxi
 
 Each command prints the counts its job observed as one JSON line.
 """
@@ -24,7 +25,7 @@ from tripmart.plans import jobs
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmart", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("bronze", "silver", "gold", "replace-delivery", "reprocess", "refresh-gold"):
+    for name in ("bronze", "silver", "gold", "replace-delivery", "reprocess", "refresh-gold", "rebuild-ledger"):
         cmd = sub.add_parser(name)
         cmd.add_argument("--root", required=True, help="warehouse folder shared by all executors")
         if name == "bronze":
@@ -61,6 +62,8 @@ def main(argv: list[str] | None = None) -> dict:
         ).metrics
     elif args.command == "reprocess":
         result = jobs.reprocess_months(spark, layout.bronze, layout.silver, args.months).metrics
+    elif args.command == "rebuild-ledger":
+        result = {"entries": jobs.rebuild_ledger(spark, layout.bronze).count()}
     else:
         jobs.refresh_gold_months(spark, layout.silver, layout.gold, args.months, f"{layout.staging}/gold-{run}")
         result = {"months": args.months}

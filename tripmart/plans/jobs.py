@@ -102,6 +102,13 @@ def _ledger_rows(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("source_file", MONTH).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def rebuild_ledger(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Recount a batch-written bronze into its ledger (for bronze written without one); returns it."""
+    _refuse_stream_table(spark, bronze_path)
+    _ledger_rows(read_by_month(spark, bronze_path)).write.mode("overwrite").parquet(ledger_path(bronze_path))
+    return read_ledger(spark, bronze_path)
+
+
 
 def run_bronze(
     spark: SparkSession, raw_paths: Sequence[str], bronze_path: str, balance_files: bool = False
