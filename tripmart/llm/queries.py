@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tripmart.llm.language_model import score_documents
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.packing import pack_documents
+from tripmart.llm.posting_lists import nearest_vectors
 from tripmart.llm.repeats import remove_repeats
 from tripmart.llm.token_counts import count_tokens
+from tripmart.llm.vector_links import linked_vectors
 from tripmart.llm.word_table import decode_documents, encode_documents
 
 #: Most tokens that a model's context takes.
@@ -75,3 +77,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _held_out(7, 2)
     scored = score_documents(documents, documents.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with equal labels and a cosine of 0.93 or more."""
+    return linked_vectors(_table(spark, folder, "embeddings"), least=0.93)
