@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.language_model import score_documents
+from tripmart.llm.line_quality import score_quality
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.posting_lists import nearest_vectors
 from tripmart.llm.repeats import remove_repeats
 from tripmart.llm.token_counts import count_tokens
+from tripmart.llm.toxicity import score_toxicity
 from tripmart.llm.vector_links import linked_vectors
 from tripmart.llm.word_table import decode_documents, encode_documents
 
@@ -87,3 +89,19 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors with equal labels and a cosine of 0.93 or more."""
     return linked_vectors(_table(spark, folder, "embeddings"), least=0.93)
+
+
+def _decided(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, by a model of two in three of the labelled ones."""
+    documents, held_out = _table(spark, folder, "documents").select("doc_id", "text"), _held_out(3, 1)
+    return _decided(score_quality(documents, _table(spark, folder, "labels").where(~held_out)), held_out)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, by a model of four in five of the labelled ones."""
+    documents, held_out = _table(spark, folder, "documents").select("doc_id", "text"), _held_out(5, 0)
+    return _decided(score_toxicity(documents, _table(spark, folder, "labels").where(~held_out)), held_out)

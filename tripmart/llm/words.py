@@ -88,6 +88,23 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
+def hash_bytes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = True) -> np.ndarray:
+    """Hash the bytes from each ``start``, which ascend, up to ``end``."""
+    hashed = np.empty(len(start), np.uint64)
+    values, stop = _LOWER_VALUES if lower else _VALUES, np.minimum(end, start + _LONGEST)
+    cuts = np.unique(np.append(np.searchsorted(start, np.arange(0, len(data), _CHUNK)), len(start)))
+    for i, j in zip(cuts[:-1], cuts[1:]):
+        low = start[i]
+        up, down = _BYTES.upto(stop[j - 1] - low + 1)
+        sums = np.zeros(len(up), np.uint64)
+        np.cumsum(values[data[low : stop[j - 1]]] * up[:-1], out=sums[1:])
+        hashed[i:j] = (sums[stop[i:j] - low] - sums[start[i:j] - low]) * down[start[i:j] - low]
+    for i in np.flatnonzero(end - start > _LONGEST):
+        word = data[start[i] : end[i]]
+        hashed[i] = xxhash.xxh3_64_intdigest((_LOWER[word] if lower else word).tobytes())
+    return mix(hashed)
+
+
 def find_words(column: pa.Array, lower: bool = True, apart: bytes = b"") -> Words:
     """Find and hash the words of each text, with A-Z in lower case if ``lower``.
 
@@ -105,19 +122,7 @@ def find_words(column: pa.Array, lower: bool = True, apart: bytes = b"") -> Word
         last = last[np.isin(data[last], np.frombuffer(apart, np.uint8)) & _ALPHANUMERIC[data[last - 1]] & ~begins[last]]
         begins[last] = ends[last - 1] = True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    hashed = np.empty(len(start), np.uint64)
-    values, stop = _LOWER_VALUES if lower else _VALUES, np.minimum(end, start + _LONGEST)
-    cuts = np.unique(np.append(np.searchsorted(start, np.arange(0, len(data), _CHUNK)), len(start)))
-    for i, j in zip(cuts[:-1], cuts[1:]):
-        low = start[i]
-        up, down = _BYTES.upto(stop[j - 1] - low + 1)
-        sums = np.zeros(len(up), np.uint64)
-        np.cumsum(values[data[low : stop[j - 1]]] * up[:-1], out=sums[1:])
-        hashed[i:j] = (sums[stop[i:j] - low] - sums[start[i:j] - low]) * down[start[i:j] - low]
-    for i in np.flatnonzero(end - start > _LONGEST):
-        word = data[start[i] : end[i]]
-        hashed[i] = xxhash.xxh3_64_intdigest((_LOWER[word] if lower else word).tobytes())
-    return Words(data, start, end, mix(hashed), np.searchsorted(start, at))
+    return Words(data, start, end, hash_bytes(data, start, end, lower), np.searchsorted(start, at))
 
 
 def spans(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
