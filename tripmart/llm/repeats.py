@@ -20,10 +20,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.words import find_words, pieces, spans
+from tripmart.sources.workspace import checkpoint_root
 
 #: Words in a run whose hash can seed a window.
 SEED_WORDS = 8
@@ -88,32 +90,38 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(extend, "doc_id long, text_key long, start int, window long")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string"), "text_key": F.xxhash64("text")})
+def _spread(docs: DataFrame) -> DataFrame:
+    """Deal documents out by two keys that are never null, once for all that needs their texts."""
+    keyed = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
+    return keyed.withColumns({"id_key": F.coalesce("doc_id", F.lit(0).cast("long")), "text_key": F.xxhash64("text")}).repartition("id_key", "text_key")
 
 
-def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
+def _lists(found: DataFrame) -> DataFrame:
+    """The stretches (columns start and windows) of each document in a row."""
+    return (
+        found.groupBy(F.coalesce("doc_id", F.lit(0).cast("long")).alias("id_key"), "text_key")
+        .agg(F.collect_list(F.struct("start", "windows")).alias("found"))
+        .select("id_key", "text_key", F.col("found.start").alias("starts"), F.col("found.windows").alias("counts"))
+    )
+
+
+def repeated_windows(docs: DataFrame, spread: DataFrame, window: int = 50) -> DataFrame:
     """Stretches of windows that also start in a document with a smaller doc_id.
 
-    ``docs`` has doc_id, text and text_key.  Returns doc_id, text_key, start (a
-    word's position) and windows, how many repeat from there on.
+    ``spread`` has the same documents as ``docs``, dealt out by id_key and
+    text_key.  Returns doc_id, text_key, start (a word's position) and windows,
+    how many repeat from there on.
     """
-    known = docs.select("doc_id", "text_key", "text").where("doc_id is not null").repartition("doc_id", "text_key")
+    known = docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")).alias("text_key"), F.col("text").cast("string")).where("doc_id is not null")
     stretches = seeded_stretches(known, window)
     first = stretches.groupBy("seed", "stretch").agg(F.min("doc_id").alias("first"))
     shared = first.groupBy("seed").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low <> high").select("seed", F.lit(True).alias("shared"))
-    placed = stretches.join(first.join(shared, "seed", "left"), ["seed", "stretch"])
-    whole = placed.where("first < doc_id").select("doc_id", "text_key", "start", "windows")
-    open_ends = (
-        placed.where("first = doc_id and shared")
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.struct("start", "windows")).alias("open"))
-        .select("doc_id", "text_key", F.col("open.start").alias("starts"), F.col("open.windows").alias("counts"))
-    )
-    windows = _windows(known.join(open_ends, ["doc_id", "text_key"]), window)
+    placed = stretches.join(first.join(shared, "seed", "left"), ["seed", "stretch"]).where("first < doc_id or shared")
+    placed = placed.select("doc_id", "text_key", "start", "windows", (F.col("first") < F.col("doc_id")).alias("whole")).checkpoint()
+    windows = _windows(spread.select("doc_id", "id_key", "text_key", "text").join(_lists(placed.where("not whole")), ["id_key", "text_key"]), window)
     earliest = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last").drop("last")
     single = windows.join(earliest, "window").where("first < doc_id").select("doc_id", "text_key", "start", F.lit(1).alias("windows"))
-    return whole.unionByName(single)
+    return placed.where("whole").drop("whole").unionByName(single)
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -127,26 +135,22 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     nothing.  Rows with a null doc_id come before and after no other, so they
     stay whole.  Rows that share a doc_id never repeat each other.
     """
-    taken = {"text_key", "starts", "counts", "n_words", "n_removed"} & set(docs.columns)
-    keyed = _keyed(docs.drop(*taken))
-    found = (
-        repeated_windows(keyed, window)
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.struct("start", "windows")).alias("found"))
-        .select("doc_id", "text_key", F.col("found.start").alias("starts"), F.col("found.windows").alias("counts"))
-    )
-    schema = keyed.drop("text_key").schema.add("n_words", "long").add("n_removed", "long")
+    checkpoint_root(docs.sparkSession)
+    docs = docs.drop("id_key", "text_key", "starts", "counts", "n_words", "n_removed")
+    spread = _spread(docs)
+    found = _lists(repeated_windows(docs, spread, window))
+    schema = spread.drop("id_key", "text_key").schema.add("n_words", "long").add("n_removed", "long")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             words = find_words(batch["text"], lower=False)
             texts, removed = batch["text"].to_pylist(), np.zeros(batch.num_rows, np.int64)
-            for i in np.flatnonzero(batch["starts"].is_valid().to_numpy(zero_copy_only=False)):
+            for i in np.flatnonzero(pc.and_(batch["starts"].is_valid(), batch["doc_id"].is_valid()).to_numpy(zero_copy_only=False)):
                 first, last = words.first[i], words.first[i + 1]
-                start = np.array(batch["starts"][i].as_py())
                 depth = np.zeros(last - first + 1, np.int64)
+                start, count = (batch[name][i].values.to_numpy() for name in ("starts", "counts"))
                 np.add.at(depth, start, 1)
-                np.add.at(depth, start + batch["counts"][i].as_py() + window - 1, -1)
+                np.add.at(depth, start + count + window - 1, -1)
                 gone = np.cumsum(depth)[:-1] > 0
                 edges = np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]]))) + first
                 texts[i] = " ".join(words.data[words.start[a] : words.end[b - 1]].tobytes().decode() for a, b in zip(edges[::2], edges[1::2]))
@@ -154,4 +158,4 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
             new = {"text": pa.array(texts, pa.string()), "n_words": pa.array(words.counts), "n_removed": pa.array(removed)}
             yield pa.RecordBatch.from_arrays([new[n] if n in new else batch[n] for n in schema.names], schema.names)
 
-    return keyed.join(found, ["doc_id", "text_key"], "left").mapInArrow(cut, schema)
+    return spread.join(found, ["id_key", "text_key"], "left").mapInArrow(cut, schema)
