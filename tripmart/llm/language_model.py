@@ -105,7 +105,11 @@ class SortedTable:
             return pa.table({f"n{i}": [float(n)] for i, n in enumerate(numbers)})
 
         stored = parts.groupBy("shard").applyInArrow(store, ", ".join(f"n{i} double" for i in range(6)))
-        return np.array([x or 0 for x in stored.agg(*(F.sum(c) for c in stored.columns)).first()])
+        numbers = stored.agg(*(F.sum(c) for c in stored.columns)).first()
+        if numbers[0] is None:  # there wasn't any part
+            for shard in range(self.shards):
+                np.save(self.path(shard), np.zeros(0, dtype))
+        return np.array([x or 0 for x in numbers])
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The row of each key, or zeros; keys are sorted."""
