@@ -22,6 +22,14 @@ def test_bronze_names_the_missing_column(spark, tiny_folder):
         jobs.run_bronze(spark, [broken], f"{root}/bronze")
 
 
+def test_a_later_delivery_without_a_column_fails_too(spark, tiny_folder):
+    root = new_workspace(spark, "test-missing-later")
+    broken = f"{root}/input/february.parquet"
+    folder.raw(spark, tiny_folder, ["yellow_2024_02"]).drop("tip_amount").write.parquet(broken)
+    with pytest.raises(SchemaError, match="february.*tip_amount"):
+        jobs.run_bronze(spark, [folder.table_path(tiny_folder, "yellow_2024_01"), broken], f"{root}/bronze")
+
+
 def test_wrong_type_fails_the_load(spark, tiny_folder):
     root = new_workspace(spark, "test-wrong-type")
     broken = f"{root}/input/text_fares.parquet"

@@ -27,8 +27,14 @@ def _col(c: str | Column) -> Column:
 
 
 def exact(c: str | Column) -> Column:
-    """Decimal form of a value; null for null, NaN and infinities, which are skipped."""
-    return _col(c).try_cast(VALUE_TYPE)
+    """Decimal form of a value; null for null and NaN, which are skipped.
+
+    A value that does not fit fails the query rather than leaving its sum.
+    """
+    value = _col(c)
+    unfit = value.isNotNull() & ~F.isnan(value.cast("double"))
+    message = F.concat(F.lit("value too large for an exact sum: "), value.cast("string"))
+    return F.coalesce(value.try_cast(VALUE_TYPE), F.when(unfit, F.raise_error(message).cast(VALUE_TYPE)))
 
 
 def exact_sum(c: str | Column) -> Column:

@@ -30,8 +30,7 @@ def _col(c: str | Column) -> Column:
 
 def month_key(ts: str | Column = PICKUP) -> Column:
     """``yyyy-MM`` of a timestamp, null when the timestamp is null."""
-    t = _col(ts)
-    return F.when(t.isNotNull(), F.format_string("%04d-%02d", F.year(t), F.month(t)))
+    return F.substring(_col(ts).cast("date").cast("string"), 1, 7)
 
 
 def duration_minutes(pickup: str | Column = PICKUP, dropoff: str | Column = DROPOFF) -> Column:

@@ -68,5 +68,7 @@ def flow_rank(
             previous = ranks
             if change is not None and change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"zone ranks still change after {max_steps} steps; allow more steps or a larger tolerance")
     total = ranks.agg(F.sum("rank")).scalar()
     return ranks.select("zone_id", (F.col("rank") / total).alias("rank")).orderBy("zone_id")

@@ -61,9 +61,11 @@ def kpis(daily: DataFrame, month: str = ALL_MONTHS) -> DataFrame:
 
 
 def monthly_kpis(daily: DataFrame) -> DataFrame:
-    """:func:`kpis` for every month present and for ``"All"``."""
+    """:func:`kpis` for every month present and for ``"All"``, which is there even without any trips."""
+    always = daily.sparkSession.range(1).select(F.lit(ALL_MONTHS).alias("month"))
     return (
         _with_all(daily)
+        .unionByName(always, allowMissingColumns=True)
         .groupBy("month")
         .agg(*_kpi_columns())
         .select("month", *_kpi_finish())

@@ -10,6 +10,7 @@ the Parquet scan and only the needed columns are read.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,9 +210,10 @@ def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------- cleaning
 
 
-def filter_months(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze rows picked up in the rule months."""
-    return quality.keep_months(bronze(spark, folder))
+def filter_months(spark: SparkSession, folder: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Bronze rows picked up in the given months, or else in the rule months."""
+    rules = DEFAULT_RULES if months is None else replace(DEFAULT_RULES, months=tuple(months))
+    return quality.keep_months(bronze(spark, folder), rules)
 
 
 def filter_required(spark: SparkSession, folder: str) -> DataFrame:

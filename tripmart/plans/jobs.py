@@ -328,7 +328,6 @@ def _clear_emptied_months(spark: SparkSession, path: str, empty: Sequence[str |
     month whose new content is empty is overwritten with no rows through a
     static-partition insert, which Spark turns into removing that partition.
     """
-    empty = [m for m in empty if m is not None]
     if not empty:
         return
     view = f"tripmart_target_{uuid.uuid4().hex[:12]}"
@@ -342,7 +341,8 @@ def _clear_emptied_months(spark: SparkSession, path: str, empty: Sequence[str |
     try:
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_cols)
         for month in empty:
-            spark.sql(f"INSERT OVERWRITE {view} PARTITION (`{MONTH}` = '{month}') SELECT {nulls} WHERE false")
+            value = "NULL" if month is None else f"'{month}'"
+            spark.sql(f"INSERT OVERWRITE {view} PARTITION (`{MONTH}` = {value}) SELECT {nulls} WHERE false")
     finally:
         spark.catalog.dropTempView(view)
 

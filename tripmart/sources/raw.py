@@ -74,10 +74,15 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
 def read_raw(spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
     """All rows of the given deliveries as one table, with their own (shared) schema.
 
-    Fails, naming the columns, when a required column is missing or has a
-    type that cannot hold its values.
+    Fails, naming the delivery and the columns, when any delivery lacks a
+    required column: read together, its rows would have nulls there.  Also
+    fails when a column has a type that cannot hold its values.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
+    for path in paths if len(paths) > 1 else ():
+        missing = missing_required(spark.read.parquet(path).columns)
+        if missing:
+            raise SchemaError(f"raw trips in {path} lack required columns: {', '.join(missing)}")
     df = require_columns(reader.parquet(*paths))
     assert_loadable({"raw": df.schema})
     return df

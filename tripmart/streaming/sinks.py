@@ -36,4 +36,4 @@ def current_state(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFr
     log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+    return log.groupBy(*keys).agg(latest).select([F.col(f"_latest.{c}").alias(c) if c in values else F.col(c) for c in log.columns if c != BATCH])
