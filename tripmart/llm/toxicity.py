@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +37,11 @@ IDENTITY_TERMS = (
     ("frauen", "männer", "muslime", "christen", "juden"),
 )
 #: Labelled documents that the model is fitted on at most, and features that it weighs at most.
-TRAINING_DOCUMENTS, WEIGHED = 8000, 5000
+TRAINING_DOCUMENTS, WEIGHED = 6000, 5000
 #: Bytes of a word's beginning that count as features beside the whole word.
 BEGINNINGS = (4, 5, 6, 7, 8)
-_BITS = 22
+#: Bits of a feature's number, and of those by which texts are searched for weighed features first.
+_BITS, _FILTER_BITS = 31, 20
 _EDGE = np.isin(np.arange(256), np.frombuffer(b".,;:!?\"'()[]{}<>*-_/", np.uint8))
 
 
@@ -69,46 +71,61 @@ def _exchanges() -> list[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass
 class WordWeights:
-    """A weight for each feature, most of them 0, and the score of a text without any."""
+    """The features that speak for toxicity, in order, their weights, and the score of a text without any."""
 
+    features: np.ndarray
     weights: np.ndarray
     base: float
 
     def score(self, column: pa.Array) -> np.ndarray:
         features, text = find_features(column)
-        weight = self.weights[features]
-        word, kind = np.nonzero(weight)
+        mask = (1 << _FILTER_BITS) - 1
+        likely = np.zeros(1 << _FILTER_BITS, bool)
+        likely[self.features & mask] = True
+        word, kind = np.nonzero(likely[features & mask])
         pair = np.unique((text[word] << _BITS) + features[word, kind])
-        total = self.base + np.bincount(pair >> _BITS, self.weights[pair & ((1 << _BITS) - 1)], len(column))
+        found = pair & ((1 << _BITS) - 1)
+        at = np.minimum(np.searchsorted(self.features, found), max(len(self.features) - 1, 0))
+        weight = np.where(self.features[at] == found, self.weights[at], 0) if len(found) else np.zeros(0)
+        total = self.base + np.bincount(pair >> _BITS, weight, len(column))
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
-def fit(texts: np.ndarray, features: np.ndarray, toxic: np.ndarray, fairness: float = 10.0, sparsity: float = 3e-4, steps: int = 300) -> WordWeights:
-    """Fit weights to texts given as distinct pairs of text and feature.
+def _places(features: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Where each feature stands among the chosen ones, which ascend, or -1."""
+    out = np.empty(len(features), np.int32)
+    for i in range(0, len(features), 1 << 20):  # in parts, to need little memory
+        part = features[i : i + (1 << 20)]
+        at = np.minimum(np.searchsorted(chosen, part), len(chosen) - 1)
+        out[i : i + len(part)] = np.where(chosen[at] == part, at, -1)
+    return out
+
+
+def fit(sizes: np.ndarray, features: np.ndarray, toxic: np.ndarray, fairness: float = 10.0, sparsity: float = 3e-4, steps: int = 300) -> WordWeights:
+    """Fit weights to texts given as the numbers of their distinct features and those features in a row.
 
     ``fairness`` weighs the squared change of a score when a group's name is
     exchanged, ``sparsity`` the sizes of the weights.
     """
-    size = 1 << _BITS
-    weights = np.zeros(size, np.float32)
     if not len(toxic) or toxic.all() or not toxic.any():
-        return WordWeights(weights, 0.0 if not len(toxic) else 5.0 if toxic.all() else -5.0)
-    bad = np.bincount(features[toxic[texts]], minlength=size)
-    good = np.bincount(features[~toxic[texts]], minlength=size)
+        return WordWeights(np.zeros(0, np.int32), np.zeros(0), 0.0 if not len(toxic) else 5.0 if toxic.all() else -5.0)
+    texts = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    known, bad = np.unique(features[toxic[texts]], return_counts=True)
+    place = _places(features, known)
+    good = np.bincount(place[place >= 0], minlength=len(known)) - bad
     lean = np.log((bad + 0.1) / (good * toxic.sum() / (~toxic).sum() + 0.1)) * np.sqrt(bad)
     exchanges = _exchanges()
-    named = np.unique(np.concatenate([own for own, _ in exchanges] + [other.ravel() for _, other in exchanges]))
+    named = np.concatenate([own for own, _ in exchanges] + [other.ravel() for _, other in exchanges])
     top = np.argsort(-lean, kind="stable")[:WEIGHED]
-    chosen = np.union1d(top[lean[top] > 0], named)
-    place = np.full(size, -1, np.int32)
-    place[chosen] = np.arange(len(chosen))
-    used = place[features] >= 0
-    row, column = texts[used], place[features[used]]
-    # Each exchange, as often as texts name the group, for the penalty on (weights of one name - weights of the other)
+    chosen = np.union1d(known[top[lean[top] > 0]], named)
+    place = _places(features, chosen)
+    row, column = texts[place >= 0], place[place >= 0]
+    named_by = np.bincount(column, minlength=len(chosen)) / len(toxic)
+    # Each exchange, as often as texts name the group, for the penalty on the difference of both names' weights
     pairs = []
     for own, others in exchanges:
-        times = np.bincount(texts[features == own[0]], minlength=1).sum() / len(toxic)
-        pairs += [(times / len(others), place[np.unique(own)], place[np.unique(other)]) for other in others if times]
+        own = _places(own, chosen)
+        pairs += [(named_by[own[0]] / len(others), np.unique(own), np.unique(_places(other, chosen))) for other in others if named_by[own[0]]]
     share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())  # both labels weigh alike
     at, base = np.zeros(len(chosen)), 0.0
     square, base_square = np.full(len(chosen), 1e-8), 1e-8
@@ -123,11 +140,9 @@ def fit(texts: np.ndarray, features: np.ndarray, toxic: np.ndarray, fairness: fl
         square += slope**2
         base_square += error.sum() ** 2
         rate = 0.5 / np.sqrt(square)
-        at -= rate * slope
-        at = np.maximum(at - rate * sparsity, 0)
+        at = np.maximum(at - rate * slope - rate * sparsity, 0)
         base -= 0.5 / np.sqrt(base_square) * error.sum()
-    weights[chosen] = at
-    return WordWeights(weights, float(base))
+    return WordWeights(chosen[at > 0].astype(np.int32), at[at > 0], float(base))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -149,10 +164,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array([own[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())], ["toxic", "features"])
 
     table = chosen.mapInArrow(describe, "toxic int, features binary").toArrow()
-    found = [np.frombuffer(own, np.int32) for own in table["features"].to_pylist()]
-    texts = np.repeat(np.arange(len(found), dtype=np.int32), [len(own) for own in found])
-    model = fit(texts, np.concatenate([np.zeros(0, np.int32), *found]), table["toxic"].to_numpy() > 0)
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # of a fixed size
+    found = table["features"].combine_chunks()
+    sizes = pc.binary_length(found).to_numpy() // 4
+    own = np.frombuffer(b"".join(found.to_pylist()), np.int32)
+    model = fit(sizes, own, table["toxic"].to_numpy() > 0)
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # WEIGHED features at most, and the groups' names
     docs = docs.drop("score")
     schema = docs.select("*", F.lit(0.5).alias("score")).schema
 
