@@ -14,7 +14,7 @@ from tripmart.operators import marts, quality
 from tripmart.operators.ingest import stamp
 from tripmart.plans import folder, jobs, warehouse
 from tripmart.sources.raw import RAW_SCHEMA, read_unified
-from tripmart.sources.tables import read_by_month, read_gold
+from tripmart.sources.tables import read_by_month, read_gold, write_by_month, write_gold
 from tripmart.sources.workspace import new_workspace
 
 RAW = [f.name for f in RAW_SCHEMA.fields]
@@ -188,6 +188,75 @@ def test_gold_month_refresh_equals_gold_over_new_silver(spark, tiny_folder):
     assert bag(daily, daily.columns) == bag(expected, daily.columns)
 
 
+def test_month_refresh_renews_every_gold_table(spark, tiny_folder):
+    layout = jobs.Layout(new_workspace(spark, "test-refresh-all"))
+    jobs.run_bronze(spark, [folder.table_path(tiny_folder, n) for n in folder.DELIVERIES], layout.bronze)
+    jobs.run_silver(spark, layout.bronze, layout.silver)
+    jobs.run_gold(spark, layout.silver, layout.gold)
+    revised = folder.table_path(tiny_folder, folder.REVISED_FEBRUARY)
+    jobs.replace_delivery(spark, layout.bronze, folder.ORIGINAL_FEBRUARY, revised, f"{layout.staging}/r")
+    jobs.reprocess_months(spark, layout.bronze, layout.silver, ["2024-02"])
+    assert not all(r["ok"] for r in jobs.gold_reconcile(spark, layout.silver, layout.gold).collect())
+    jobs.refresh_gold_months(spark, layout.silver, layout.gold, ["2024-02"])
+    silver = read_by_month(spark, layout.silver)
+    for name, spec in marts.GOLD_SPECS.items():
+        stored = read_gold(spark, layout.gold, name)
+        assert bag(stored, stored.columns) == bag(marts.gold_table(silver, spec), stored.columns)
+    assert all(r["ok"] for r in jobs.gold_reconcile(spark, layout.silver, layout.gold).collect())
+
+
+def test_delivery_in_part_files_is_replaced_whole(spark, tiny_folder):
+    """Also: the month of rows without a pickup keeps other deliveries' rows, and loses the old delivery's."""
+    layout = jobs.Layout(new_workspace(spark, "test-parts"))
+    old, other = f"{layout.root}/in/old.parquet", f"{layout.root}/in/other.parquet"
+    new = f"{layout.root}/in/new.parquet"
+    january, february = (folder.raw(spark, tiny_folder, [n]) for n in folder.DELIVERIES)
+    no_pickup = F.lit(None).cast("timestamp_ntz")
+    february.limit(50).withColumn("tpep_pickup_datetime", no_pickup).union(february).repartition(3).write.parquet(old)
+    january.limit(7).withColumn("tpep_pickup_datetime", no_pickup).write.parquet(other)
+    february.where("tpep_pickup_datetime is not null").limit(100).repartition(2).write.parquet(new)
+    jobs.run_bronze(spark, [old, other], layout.bronze)
+    for run in "ab":
+        jobs.replace_delivery(spark, layout.bronze, "old", new, f"{layout.staging}/{run}")
+        bronze = read_by_month(spark, layout.bronze)
+        assert bronze.count() == 107
+        assert bronze.where(F.col(MONTH).isNull()).count() == 7
+    jobs.run_bronze(spark, [new], layout.bronze)
+    jobs.replace_delivery(spark, layout.bronze, "new", other, f"{layout.staging}/c")
+    jobs.replace_delivery(spark, layout.bronze, "other", new, f"{layout.staging}/d")
+    assert read_by_month(spark, layout.bronze).where(F.col(MONTH).isNull()).count() == 0
+
+
+def test_tables_can_be_empty(spark, tiny_folder):
+    layout = jobs.Layout(new_workspace(spark, "test-empty-tables"))
+    paths = [folder.table_path(tiny_folder, n) for n in folder.DELIVERIES]
+    jobs.run_bronze(spark, paths, layout.bronze)
+    jobs.run_silver(spark, layout.bronze, layout.silver)
+    schema = read_by_month(spark, layout.silver).schema
+    nothing = f"{layout.root}/in/nothing.parquet"
+    folder.raw(spark, tiny_folder).where("false").write.parquet(nothing)
+    jobs.run_bronze(spark, [nothing], layout.bronze)
+    jobs.reprocess_months(spark, layout.bronze, layout.silver, ["2024-01", "2024-02"])
+    silver = read_by_month(spark, layout.silver)
+    assert silver.schema == schema and silver.count() == 0
+    assert {r["n_rows"] for r in jobs.run_gold(spark, layout.silver, layout.gold).collect()} == {0}
+    jobs.run_silver(spark, layout.bronze, layout.silver)
+    assert read_by_month(spark, layout.silver).count() == 0
+
+
+def test_failed_writes_leave_the_old_tables(spark, tiny_folder):
+    root = new_workspace(spark, "test-failed-write")
+    rows = folder.bronze(spark, tiny_folder, lineage=False).select("fare_amount", MONTH)
+    write_by_month(rows, f"{root}/months")
+    write_gold(rows, f"{root}/gold")
+    broken = rows.withColumn("fare_amount", F.when(F.rand() >= 0, F.raise_error(F.lit("broken"))).cast("double"))
+    for write in (lambda: write_by_month(broken, f"{root}/months"), lambda: write_gold(broken, f"{root}/gold")):
+        with pytest.raises(Exception, match="broken"):
+            write()
+    assert bag(read_by_month(spark, f"{root}/months"), rows.columns) == bag(rows, rows.columns)
+    assert bag(read_gold(spark, root, "gold"), rows.columns) == bag(rows, rows.columns)
+
+
 def test_rejects_and_silver_partition_bronze(spark, tiny_folder):
     rejects = warehouse.trip_rejects(spark, tiny_folder)
     bronze = folder.bronze(spark, tiny_folder)
@@ -256,8 +325,6 @@ def test_ledger_tracks_files_and_months(spark, tiny_folder):
 
 
 def test_replacement_without_a_ledger_scans_bronze(spark, tiny_folder):
-    from tripmart.sources.tables import write_by_month
-
     layout = jobs.Layout(new_workspace(spark, "test-no-ledger"))
     write_by_month(folder.bronze(spark, tiny_folder), layout.bronze)
     assert jobs.read_ledger(spark, layout.bronze) is None
@@ -268,8 +335,6 @@ def test_replacement_without_a_ledger_scans_bronze(spark, tiny_folder):
 
 
 def test_rebuilt_ledger_matches_bronze(spark, tiny_folder):
-    from tripmart.sources.tables import write_by_month
-
     layout = jobs.Layout(new_workspace(spark, "test-rebuild-ledger"))
     write_by_month(folder.bronze(spark, tiny_folder), layout.bronze)
     assert jobs.read_ledger(spark, layout.bronze) is None

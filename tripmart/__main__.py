@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> dict:
     elif args.command == "rebuild-ledger":
         result = {"entries": jobs.rebuild_ledger(spark, layout.bronze).count()}
     else:
-        jobs.refresh_gold_months(spark, layout.silver, layout.gold, args.months, f"{layout.staging}/gold-{run}")
+        jobs.refresh_gold_months(spark, layout.silver, layout.gold, args.months)
         result = {"months": args.months}
     print(json.dumps(result, default=str))
     return result

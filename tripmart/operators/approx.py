@@ -3,13 +3,12 @@
 These use Spark's mergeable sketches, which are combined map-side before the
 shuffle: a quantile summary for fares and HyperLogLog++ for distinct zone
 pairs.  Heavy hitters are found with an exact partial-aggregated count,
-since zone IDs form a bounded key set; the threshold compares against the
-silver row count through a scalar subquery rather than a join.
+since zone IDs form a bounded key set; the total is the sum of those counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.config import MONTH
@@ -44,11 +43,13 @@ def distinct_zone_pairs(silver: DataFrame) -> DataFrame:
 
 def heavy_hitter_zones(silver: DataFrame, share: float = 0.01) -> DataFrame:
     """Pickup zones holding at least ``share`` of all trips, with their trip counts."""
-    total = silver.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("est_trips").over(Window.partitionBy())  # over one row per zone
     return (
         silver.groupBy("PULocationID")
         .agg(F.count(F.lit(1)).alias("est_trips"))
-        .where(F.col("est_trips") >= total * F.lit(share))
+        .withColumn("total", total)
+        .where(F.col("est_trips") >= F.col("total") * F.lit(share))
+        .drop("total")
         .orderBy(F.col("est_trips").desc(), "PULocationID")
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.config import MONTH, PICKUP
-from tripmart.functions.exact import VALUE_TYPE, exact_sum, half_up_mean, value_count
+from tripmart.functions.exact import exact_sum, half_up_mean, value_count
 from tripmart.functions.features import day_name
 
 
@@ -60,9 +60,8 @@ def partials(measures) -> list[Column]:
     out = {ROWS: F.count(F.lit(1)).alias(ROWS)}
     for m in measures:
         if m.kind in ("sum", "mean") and _sum_name(m.source) not in out:
-            value = f"try_cast(`{m.source}` AS DECIMAL({VALUE_TYPE.precision},{VALUE_TYPE.scale}))"
-            out[_sum_name(m.source)] = F.expr(f"sum({value})").alias(_sum_name(m.source))
-            out[_count_name(m.source)] = F.expr(f"count({value})").alias(_count_name(m.source))
+            out[_sum_name(m.source)] = exact_sum(m.source).alias(_sum_name(m.source))
+            out[_count_name(m.source)] = value_count(m.source).alias(_count_name(m.source))
     return list(out.values())
 
 

@@ -215,7 +215,12 @@ def tag_rejects(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFram
 
 
 def rule_violations(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Per month and rule, in-period rows breaking the rule; each rule tested on every row.
+    """Per month and rule, in-period rows breaking the rule; each rule tested on every row."""
+    return _violation_cells(bronze, rules).drop("in_rows")
+
+
+def _violation_cells(bronze: DataFrame, rules: TripRules) -> DataFrame:
+    """Per month and rule, rows breaking the rule (``n_rows``) and all rows of the month (``in_rows``).
 
     One pass computes all counts as conditional aggregates; months and rules
     with no violations get a zero row, since every (rule, month) cell is an
@@ -224,16 +229,15 @@ def rule_violations(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> Data
     in_period = keep_months(bronze, rules)
     enriched = with_trip_features(in_period)
     tests = rule_columns(in_period, rules)
-    cells = []
+    cells = [F.count_if(F.col(MONTH) == month).alias(month) for month in rules.months]
     for rule, ok in tests.items():
         for month in rules.months:
             broken = (F.col(MONTH) == month) & ~_true(ok)
             cells.append(F.count_if(broken).alias(f"{rule}|{month}"))
     wide = enriched.agg(*cells)
-    pairs = ", ".join(f"'{a.split('|')[0]}', '{a.split('|')[1]}', `{a}`" for a in wide.columns)
-    return wide.selectExpr(f"stack({len(wide.columns)}, {pairs}) as (rule, {MONTH}, n_rows)").select(
-        "rule", MONTH, F.col("n_rows").cast("bigint")
-    )
+    keys = [(rule, month) for rule in tests for month in rules.months]
+    rows = ", ".join(f"'{rule}', '{month}', `{rule}|{month}`, `{month}`" for rule, month in keys)
+    return wide.selectExpr(f"stack({len(keys)}, {rows}) as (rule, {MONTH}, n_rows, in_rows)")
 
 
 def rule_violation_drift(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
@@ -244,15 +248,11 @@ def rule_violation_drift(bronze: DataFrame, rules: TripRules = DEFAULT_RULES) ->
     month, or when either month has no rows).  The window runs per rule over
     the listed months only.
     """
-    counts = rule_violations(bronze, rules)
-    in_period = keep_months(bronze, rules).groupBy(MONTH).agg(F.count(F.lit(1)).alias("in_rows"))
-    joined = counts.join(in_period, MONTH, "left").select(
-        "rule", MONTH, "n_rows", F.coalesce(F.col("in_rows"), F.lit(0)).cast("bigint").alias("in_rows")
-    )
     share = half_up_ratio(F.col("n_rows"), F.col("in_rows"), 100, 2)
     by_rule = Window.partitionBy("rule").orderBy(MONTH)
     return (
-        joined.withColumn("share_pct", share)
+        _violation_cells(bronze, rules)
+        .withColumn("share_pct", share)
         .withColumn(
             "change_pct_points",
             F.round(F.col("share_pct") - F.lag("share_pct").over(by_rule), 2),

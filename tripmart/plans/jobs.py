@@ -15,7 +15,6 @@ follow the sink's commit log.
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
@@ -32,9 +31,13 @@ from tripmart.operators import marts, quality
 from tripmart.operators.ingest import stamp
 from tripmart.sources.raw import assert_loadable, conform_columns, read_raw, source_name
 from tripmart.sources.tables import (
+    NULL_MONTH,
+    clear_months,
+    months_held,
     read_by_month,
     read_gold,
     replace_months,
+    stored_months,
     stored_schema,
     union_all,
     write_by_month,
@@ -91,11 +94,20 @@ def ledger_path(bronze_path: str) -> str:
 
 
 def read_ledger(spark: SparkSession, bronze_path: str) -> DataFrame | None:
-    """Rows per (source file, month) of bronze, as recorded by the batch jobs; None if absent."""
+    """Rows per (source file, month) of bronze, as recorded by the batch jobs; None if absent or empty.
+
+    It is empty while bronze is being changed, and stays so if that fails.
+    """
     try:
-        return spark.read.parquet(ledger_path(bronze_path))
+        ledger = spark.read.parquet(ledger_path(bronze_path))
     except AnalysisException:
         return None
+    return None if ledger.isEmpty() else ledger
+
+
+def _empty_ledger(spark: SparkSession, bronze_path: str) -> None:
+    rows = spark.range(0).selectExpr("'' AS source_file", f"'' AS {MONTH}", "id AS n_rows")
+    rows.write.mode("overwrite").parquet(ledger_path(bronze_path))
 
 
 def _ledger_rows(bronze: DataFrame) -> DataFrame:
@@ -128,6 +140,8 @@ def run_bronze(
         F.collect_set(MONTH).alias("months"),
         F.count_if(F.col(MONTH).isNull()).alias("null_month_rows"),
     )
+    if read_ledger(spark, bronze_path) is not None:
+        _empty_ledger(spark, bronze_path)
     write_by_month(stamped, bronze_path, balance_files=balance_files)
     # The ledger reads only the file and month columns of what was just written.
     _ledger_rows(read_by_month(spark, bronze_path)).write.mode("overwrite").parquet(ledger_path(bronze_path))
@@ -186,19 +200,20 @@ def replace_delivery(
     obs = Observation("replace")
     write_by_month(
         merged.observe(
-            obs, F.count_if(names == revised_name).alias("revised_rows"), F.collect_set(MONTH).alias("written")
+            obs, F.count_if(names == revised_name).alias("revised_rows"), months_held().alias("written")
         ),
         staging_path,
     )
     staged = read_by_month(spark, staging_path, stored_schema(merged))
-    replace_months(staged, bronze_path)
-    written = obs.get["written"]
-    _clear_emptied_months(spark, bronze_path, [m for m in touched if m not in written])
     if ledger is not None:
         # Entries of the two deliveries are replaced by the revision's, counted from the staged rows.
         fresh = _ledger_rows(staged.where(names == revised_name))
         updated = ledger.where(~names.isin(superseded, revised_name)).unionByName(fresh)
         updated.write.mode("overwrite").parquet(f"{staging_path}/{LEDGER}")
+        _empty_ledger(spark, bronze_path)
+    replace_months(staged, bronze_path)
+    clear_months(spark, bronze_path, current.schema, {m or NULL_MONTH for m in touched} - set(obs.get["written"]))
+    if ledger is not None:
         spark.read.parquet(f"{staging_path}/{LEDGER}").write.mode("overwrite").parquet(ledger_path(bronze_path))
     return JobReport({"revised_rows": obs.get["revised_rows"], "months": touched})
 
@@ -315,38 +330,12 @@ def reprocess_months(
     obs = Observation("reprocess")
     fresh = _observed_silver(in_period, scoped, obs)
     months_obs = Observation("reprocess_months")
-    replace_months(fresh.observe(months_obs, F.collect_set(MONTH).alias("written")), silver_path)
-    written = months_obs.get["written"]
-    _clear_emptied_months(spark, silver_path, [m for m in months if m not in written])
+    replace_months(fresh.observe(months_obs, months_held().alias("written")), silver_path)
+    emptied = set(months) & set(stored_months(spark, silver_path)) - set(months_obs.get["written"])
+    clear_months(spark, silver_path, stored_schema(fresh), emptied)
     return JobReport(dict(_silver_report(obs).metrics, months=list(months)))
 
 
-def _clear_emptied_months(spark: SparkSession, path: str, empty: Sequence[str | None]) -> None:
-    """Empty the listed month partitions, which received no new rows.
-
-    Dynamic overwrite only replaces partitions the new data has rows for; a
-    month whose new content is empty is overwritten with no rows through a
-    static-partition insert, which Spark turns into removing that partition.
-    """
-    if not empty:
-        return
-    view = f"tripmart_target_{uuid.uuid4().hex[:12]}"
-    schema = read_by_month(spark, path).schema
-    data_cols = [f for f in schema.fields if f.name != MONTH]
-    cols_sql = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
-    spark.sql(
-        f"CREATE TEMPORARY VIEW {view} ({cols_sql}, `{MONTH}` string) "
-        f"USING parquet OPTIONS (path '{path}')"
-    )
-    try:
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_cols)
-        for month in empty:
-            value = "NULL" if month is None else f"'{month}'"
-            spark.sql(f"INSERT OVERWRITE {view} PARTITION (`{MONTH}` = {value}) SELECT {nulls} WHERE false")
-    finally:
-        spark.catalog.dropTempView(view)
-
-
 # -------------------------------------------------------------------- gold
 
 
@@ -356,19 +345,15 @@ def run_gold(spark: SparkSession, silver_path: str, gold_path: str, preview_rows
     Silver is reduced once to :func:`marts.trip_rollup`, whose size is bounded
     by its keys; it is checkpointed and every gold table is a re-aggregation
     of it.  Returns one row per table with the rows written and the sum of
-    its trip counts, both observed during the write.
+    its trip counts.
     """
     silver = read_by_month(spark, silver_path)
     rollup = marts.trip_rollup(silver).checkpoint(eager=True)
 
     def publish(name: str) -> tuple[str, int, int]:
         spec = marts.GOLD_SPECS[name]
-        obs = Observation(f"gold_{name}")
-        table = marts.gold_from_rollup(rollup, spec).observe(
-            obs, F.count(F.lit(1)).alias("n"), F.sum("total_trips").alias("trips")
-        )
-        write_gold(table, f"{gold_path}/{name}")
-        got = obs.get
+        written = write_gold(marts.gold_from_rollup(rollup, spec), f"{gold_path}/{name}")
+        got = written.agg(F.count(F.lit(1)).alias("n"), F.sum("total_trips").alias("trips")).first()
         if preview_rows:
             head = preview(spark, gold_path, name, preview_rows).collect()
             log.info("gold %s: %s rows; first rows %s", name, got["n"], head)
@@ -387,13 +372,12 @@ def preview(spark: SparkSession, gold_path: str, name: str, n: int = 5) -> DataF
 
 
 def refresh_gold_months(
-    spark: SparkSession, silver_path: str, gold_path: str, months: Sequence[str], staging_path: str
+    spark: SparkSession, silver_path: str, gold_path: str, months: Sequence[str]
 ) -> None:
     """Replace the listed months' rows in every gold table from the current silver.
 
     Rows of other months are carried over unchanged.  New gold rows are
-    computed from the listed months of silver only (partition pruning), and
-    each new table version is staged before it replaces the old one.
+    computed from the listed months of silver only (partition pruning).
     """
     months = list(months)
     silver = read_by_month(spark, silver_path).where(F.col(MONTH).isin(*months))
@@ -404,9 +388,7 @@ def refresh_gold_months(
         old = read_gold(spark, gold_path, name)
         fresh = marts.gold_from_rollup(rollup, spec, sort=False).select(*old.columns)
         kept = old.where(~F.col(MONTH).isin(*months) | F.col(MONTH).isNull())
-        staged_path = f"{staging_path}/{name}"
-        write_gold(kept.unionByName(fresh).orderBy(*spec.sort_columns()), staged_path)
-        write_gold(spark.read.parquet(staged_path).orderBy(*spec.sort_columns()), f"{gold_path}/{name}")
+        write_gold(kept.unionByName(fresh).orderBy(*spec.sort_columns()), f"{gold_path}/{name}")
 
     with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
         list(pool.map(refresh, GOLD_TABLES))

@@ -146,7 +146,7 @@ def gold_month_refresh(spark: SparkSession, folder: str, months=("2024-02",)) ->
     _build_gold(spark, folder, layout)
     _revised_bronze(spark, folder, layout)
     jobs.reprocess_months(spark, layout.bronze, layout.silver, months)
-    jobs.refresh_gold_months(spark, layout.silver, layout.gold, months, f"{layout.staging}/gold")
+    jobs.refresh_gold_months(spark, layout.silver, layout.gold, months)
     return read_gold(spark, layout.gold, "daily_metrics").orderBy(*marts.DAILY.sort_columns())
 
 

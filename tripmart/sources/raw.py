@@ -89,9 +89,13 @@ def read_raw(spark: SparkSession, paths: Sequence[str], schema: T.StructType | N
 
 
 def source_name(path_column: str | Column = "source_file") -> Column:
-    """Last path part of a file URI without its ``.parquet`` ending."""
+    """Name of the delivery a file belongs to: its own name, or its folder's, without ``.parquet``.
+
+    A delivery of several part files is a folder whose name ends in ``.parquet``.
+    """
     c = F.col(path_column) if isinstance(path_column, str) else path_column
-    return F.regexp_replace(F.regexp_extract(c, r"([^/]+)$", 1), r"\.parquet$", "")
+    named = F.regexp_extract(c, r"([^/]+)\.parquet(/.*)?$", 1)
+    return F.when(named != "", named).otherwise(F.regexp_extract(c, r"([^/]+)$", 1))
 
 
 def schema_status(field: T.StructField | None, column: str) -> tuple[str | None, str]:

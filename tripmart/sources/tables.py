@@ -11,28 +11,53 @@ order returns the stored order.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.config import MONTH
 
+# Name under which Spark stores, and the functions below list, the partition of rows without a month.
+NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
+# Folder beside the month partitions with an empty file in the table's schema; readers skip it.
+SCHEMA = "_schema"
+
+
+def months_held() -> Column:
+    """Aggregate: the distinct months of some rows, :data:`NULL_MONTH` for those without one."""
+    return F.collect_set(F.coalesce(F.col(MONTH), F.lit(NULL_MONTH)))
+
 
 def write_by_month(df: DataFrame, path: str, mode: str = "overwrite", balance_files: bool = False) -> None:
-    """Write ``df`` partitioned by pickup month.
+    """Write ``df`` partitioned by pickup month: replace the whole table, or ``append`` to it.
 
-    ``mode="overwrite"`` replaces the whole table.  By default no shuffle is
-    added: each task writes one file per month it holds.  With
-    ``balance_files`` a ``REBALANCE`` hint on the month shuffles first, and
+    A table to be replaced stays as it is until every task has written its rows;
+    then its months are replaced, and those without new rows are emptied.
+    (A table that a stream wrote is removed first, with the stream's log.)
+
+    By default no shuffle is added: each task writes one file per month it
+    holds.  With ``balance_files`` a ``REBALANCE`` hint on the month shuffles first, and
     adaptive execution splits a large month over several tasks and merges
     small ones, so months get few, evenly sized files without any month
     landing in a single task.
     """
     if balance_files:
         df = df.hint("rebalance", MONTH)
-    df.write.mode(mode).partitionBy(MONTH).parquet(path)
+    spark = df.sparkSession
+    old = [] if mode == "append" or written_by_stream(spark, path) else stored_months(spark, path)
+    if old:
+        obs = Observation()
+        replace_months(df.observe(obs, months_held().alias("months")), path)
+        clear_months(spark, path, stored_schema(df), set(old) - set(obs.get["months"]))
+    else:
+        df.write.mode(mode).partitionBy(MONTH).parquet(path)
+    # A table without rows has no data files to take the schema from.
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in stored_schema(df).fields]
+    spark.range(0).select(*nulls).write.mode("overwrite").parquet(f"{path}/{SCHEMA}")
 
 
 def replace_months(df: DataFrame, path: str) -> None:
@@ -45,9 +70,44 @@ def replace_months(df: DataFrame, path: str) -> None:
     )
 
 
+def stored_months(spark: SparkSession, path: str) -> list[str]:
+    """Months that a table has partitions for, from its folder names; none if there is no table."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+    return [n.removeprefix(f"{MONTH}=") for n in names if n.startswith(f"{MONTH}=")]
+
+
+def clear_months(spark: SparkSession, path: str, schema: T.StructType, months: set[str]) -> None:
+    """Empty month partitions that received no new rows.
+
+    Dynamic overwrite only replaces partitions the new data has rows for; a
+    month whose new content is empty is overwritten with no rows through a
+    static-partition insert, which Spark turns into removing that partition.
+    """
+    if not months:
+        return
+    view = f"tripmart_target_{uuid.uuid4().hex[:12]}"
+    fields = [(f"`{f.name}`", f.dataType.simpleString()) for f in schema.fields if f.name != MONTH]
+    columns = ", ".join(f"{name} {kind}" for name, kind in fields)
+    nulls = ", ".join(f"CAST(NULL AS {kind})" for _, kind in fields)
+    spark.sql(f"CREATE TEMPORARY VIEW {view} ({columns}, `{MONTH}` string) USING parquet OPTIONS (path '{path}')")
+    try:
+        for month in sorted(months):
+            value = "NULL" if month == NULL_MONTH else f"'{month}'"
+            spark.sql(f"INSERT OVERWRITE {view} PARTITION (`{MONTH}` = {value}) SELECT {nulls} WHERE false")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def month_table_schema(spark: SparkSession, path: str) -> T.StructType:
     """Schema of a month-partitioned table with the month forced to a string, last."""
-    inferred = spark.read.option("basePath", path).parquet(path).schema
+    try:
+        inferred = spark.read.option("basePath", path).parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        inferred = spark.read.parquet(f"{path}/{SCHEMA}").schema
     fields = [f for f in inferred.fields if f.name != MONTH]
     return T.StructType(fields + [T.StructField(MONTH, T.StringType(), True)])
 
@@ -76,9 +136,15 @@ def written_by_stream(spark: SparkSession, path: str) -> bool:
     return bool(log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log))
 
 
-def write_gold(df: DataFrame, path: str) -> None:
-    """Replace a gold table with ``df`` in its sorted order."""
-    df.write.mode("overwrite").parquet(path)
+def write_gold(df: DataFrame, path: str) -> DataFrame:
+    """Replace a gold table with ``df`` in its sorted order; returns the rows written.
+
+    The rows are computed into the checkpoint folder first.  So ``df`` may
+    read the table it replaces, and if it fails the old table is still there.
+    """
+    rows = df.checkpoint(eager=True)
+    rows.write.mode("overwrite").parquet(path)
+    return rows
 
 
 def read_gold(spark: SparkSession, root: str, name: str) -> DataFrame:

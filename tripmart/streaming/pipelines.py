@@ -178,8 +178,10 @@ def pickup_window_stream(
     """Valid pickups per zone in fixed windows of pickup time, from raw files as they land.
 
     Rows get silver's tests before counting.  There is no watermark: state
-    for every window is kept, so rows weeks late still count.
+    for every window is kept, so rows weeks late still count.  A landed file
+    lacking a required column stops the run before it starts.
     """
+    check_landed_files(spark, landing)
     raw = raw_stream(spark, landing, schema, files_per_batch).withColumn(MONTH, month_key(PICKUP))
     valid = quality.clean(raw, rules)
     counts = valid.groupBy(F.window(PICKUP, window).alias("w"), "PULocationID").agg(
