@@ -1,12 +1,14 @@
-"""Run the warehouse jobs from the command line, e.g. under spark-submit.
+"""Run the warehouse jobs from the command line.
 
-    spark-submit -m tripmart bronze --raw /landing/yellow_2024_01.parquet /landing/yellow_2024_02.parquet --root /warehouse/taxi
-    spark-submit -m tripmart silver --root /warehouse/taxi
-    spark-submit -m tripmart gold --root /warehouse/taxi
-    spark-submit -m tripmart replace-delivery --root /warehouse/taxi --superseded yellow_2024_02 --revised /landing/yellow_2024_02_rev.parquet
-    spark-submit -m tripmart reprocess --root /warehouse/taxi --months 2024-02
-    spark-submit -m tripmart refresh-gold --root /warehouse/taxi --months 2024-02
-    spark-submit -m tripmart rebuild-ledger --root /warehouse/taxi
+Under spark-submit, pass this file and the package: ``--py-files tripmart.zip tripmart/__main__.py bronze ...``.
+
+    python -m tripmart bronze --raw /landing/yellow_2024_01.parquet /landing/yellow_2024_02.parquet --root /warehouse/taxi
+    python -m tripmart silver --root /warehouse/taxi
+    python -m tripmart gold --root /warehouse/taxi
+    python -m tripmart replace-delivery --root /warehouse/taxi --superseded yellow_2024_02 --revised /landing/yellow_2024_02_rev.parquet
+    python -m tripmart reprocess --root /warehouse/taxi --months 2024-02
+    python -m tripmart refresh-gold --root /warehouse/taxi --months 2024-02
+    python -m tripmart rebuild-ledger --root /warehouse/taxi
 
 Each command prints the counts its job observed as one JSON line.
 """

@@ -9,7 +9,8 @@ a retried task recomputes from the staged copy.  Bronze carries a small
 ledger of rows per source file and month, which tells a delivery
 replacement which months to rewrite without scanning bronze.  Tables written
 by a streaming sink are refused by the rewriting jobs, since their readers
-follow the sink's commit log.
+follow the sink's commit log; so are tables that a stream reads, since it
+would take rewritten rows as new ones.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from tripmart.sources.tables import (
     clear_months,
     months_held,
     read_by_month,
+    read_by_stream,
     read_gold,
     replace_months,
     stored_months,
@@ -132,6 +134,7 @@ def run_bronze(
     null month is listed as ``None``), and records rows per source file and
     month in the ledger beside bronze (:func:`read_ledger`).
     """
+    _refuse_streamed(spark, bronze_path)
     raw = read_raw(spark, raw_paths)
     obs = Observation("bronze")
     stamped = stamp(raw).observe(
@@ -179,6 +182,7 @@ def replace_delivery(
     then brought up to date.
     """
     _refuse_stream_table(spark, bronze_path)
+    _refuse_streamed(spark, bronze_path)
     current = read_by_month(spark, bronze_path)
     target = StructType([f for f in current.schema.fields if f.name not in (MONTH, "ingested_at", "source_file")])
     revised_name = revised_path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
@@ -224,6 +228,15 @@ def _refuse_stream_table(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} was written by a streaming sink; rewrite it with the stream, not a batch job")
 
 
+def _refuse_streamed(spark: SparkSession, path: str) -> None:
+    """Streams take files they have not seen as new rows, so a table they read must only grow."""
+    if read_by_stream(spark, path):
+        raise ValueError(
+            f"a stream reads {path} and would take replaced rows as new ones; "
+            "write the changed table to a new folder and start the stream there, with a new output and checkpoint"
+        )
+
+
 def _stamp_with_file(revision: DataFrame) -> DataFrame:
     """Stamp conformed revision rows, taking the source file from the carried ``_file`` column."""
     return stamp(revision.withColumnRenamed("_file", "source_file"), source_file=F.col("source_file"))
@@ -299,6 +312,7 @@ def run_silver(
     sums behind the five per-trip means are observed while silver is written,
     so the report needs no second pass.
     """
+    _refuse_streamed(spark, silver_path)
     in_period = quality.keep_months(read_by_month(spark, bronze_path), rules)
     obs = Observation("silver")
     write_by_month(_observed_silver(in_period, rules, obs), silver_path, balance_files=balance_files)
@@ -321,6 +335,7 @@ def reprocess_months(
     is left alone.
     """
     _refuse_stream_table(spark, silver_path)
+    _refuse_streamed(spark, silver_path)
     months = tuple(months)
     unknown = [m for m in months if m not in rules.months]
     if unknown:
@@ -340,6 +355,11 @@ def reprocess_months(
 
 
 def run_gold(spark: SparkSession, silver_path: str, gold_path: str, preview_rows: int = 5) -> DataFrame:
+    """Build the five gold tables from stored silver (see :func:`publish_gold`)."""
+    return publish_gold(read_by_month(spark, silver_path), gold_path, preview_rows)
+
+
+def publish_gold(silver: DataFrame, gold_path: str, preview_rows: int = 5) -> DataFrame:
     """Build the five gold tables from one scan of silver and write each, sorted.
 
     Silver is reduced once to :func:`marts.trip_rollup`, whose size is bounded
@@ -347,7 +367,7 @@ def run_gold(spark: SparkSession, silver_path: str, gold_path: str, preview_rows
     of it.  Returns one row per table with the rows written and the sum of
     its trip counts.
     """
-    silver = read_by_month(spark, silver_path)
+    spark = silver.sparkSession
     rollup = marts.trip_rollup(silver).checkpoint(eager=True)
 
     def publish(name: str) -> tuple[str, int, int]:

@@ -15,7 +15,16 @@ from tripmart.config import GOLD_TABLES, MONTH
 from tripmart.functions.features import TRIP_FEATURES
 from tripmart.operators import marts
 from tripmart.plans import jobs
-from tripmart.plans.folder import DELIVERIES, ORIGINAL_FEBRUARY, REVISED_FEBRUARY, bronze, table_path
+from tripmart.plans.folder import (
+    ORIGINAL_FEBRUARY,
+    REVISED_FEBRUARY,
+    Folder,
+    bronze,
+    delivery_paths,
+    selected,
+    silver,
+    table_path,
+)
 from tripmart.sources.tables import read_by_month, read_gold
 from tripmart.sources.workspace import new_workspace
 
@@ -30,71 +39,76 @@ def silver_columns(df: DataFrame) -> DataFrame:
     return df.select(*base, MONTH, *TRIP_FEATURES)
 
 
-def _build_bronze(spark: SparkSession, folder: str, layout: jobs.Layout) -> None:
-    jobs.run_bronze(spark, [table_path(folder, n) for n in DELIVERIES], layout.bronze)
+def _build_bronze(spark: SparkSession, folder: Folder, layout: jobs.Layout) -> None:
+    jobs.run_bronze(spark, delivery_paths(folder), layout.bronze)
 
 
-def _build_silver(spark: SparkSession, folder: str, layout: jobs.Layout) -> None:
+def _build_silver(spark: SparkSession, folder: Folder, layout: jobs.Layout) -> None:
     _build_bronze(spark, folder, layout)
-    jobs.run_silver(spark, layout.bronze, layout.silver)
+    jobs.run_silver(spark, layout.bronze, layout.silver, selected(folder).rules)
 
 
-def _build_gold(spark: SparkSession, folder: str, layout: jobs.Layout) -> DataFrame:
+def _build_gold(spark: SparkSession, folder: Folder, layout: jobs.Layout) -> DataFrame:
     _build_silver(spark, folder, layout)
     return jobs.run_gold(spark, layout.silver, layout.gold)
 
 
-def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def _publish_gold(spark: SparkSession, folder: Folder, layout: jobs.Layout) -> DataFrame:
+    """Gold straight from the deliveries, for runs that need neither bronze nor silver on disk."""
+    return jobs.publish_gold(silver(spark, folder, lineage=False), layout.gold, preview_rows=0)
+
+
+def bronze_ingest(spark: SparkSession, folder: Folder) -> DataFrame:
     """Bronze written by the ingest job and read back."""
     layout = _layout(spark, "bronze-ingest")
     _build_bronze(spark, folder, layout)
     return read_by_month(spark, layout.bronze)
 
 
-def partitioned_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+def partitioned_roundtrip(spark: SparkSession, folder: Folder) -> DataFrame:
     """Bronze written partitioned by month and read back with the month from the layout."""
     return bronze_ingest(spark, folder)
 
 
-def silver_trips(spark: SparkSession, folder: str) -> DataFrame:
+def silver_trips(spark: SparkSession, folder: Folder) -> DataFrame:
     """Silver written by the refine job from written bronze, read back."""
     layout = _layout(spark, "silver-trips")
     _build_silver(spark, folder, layout)
     return silver_columns(read_by_month(spark, layout.silver))
 
 
-def gold_publish(spark: SparkSession, folder: str) -> DataFrame:
+def gold_publish(spark: SparkSession, folder: Folder) -> DataFrame:
     """Rows and trip sums of the five gold tables as written."""
     layout = _layout(spark, "gold-publish")
-    return _build_gold(spark, folder, layout)
+    return _publish_gold(spark, folder, layout)
 
 
-def gold_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+def gold_row_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Rows of each published gold table, read back from storage."""
     layout = _layout(spark, "gold-counts")
-    _build_gold(spark, folder, layout)
+    _publish_gold(spark, folder, layout)
     return jobs.gold_row_counts(spark, layout.gold)
 
 
-def gold_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+def gold_reconcile(spark: SparkSession, folder: Folder) -> DataFrame:
     """Gold totals checked against silver."""
     layout = _layout(spark, "gold-reconcile")
     _build_gold(spark, folder, layout)
     return jobs.gold_reconcile(spark, layout.silver, layout.gold)
 
 
-def gold_preview(spark: SparkSession, folder: str, table: str = "zone_metrics", n: int = 5) -> DataFrame:
+def gold_preview(spark: SparkSession, folder: Folder, table: str = "zone_metrics", n: int = 5) -> DataFrame:
     """First rows of a stored gold table in its defined order."""
     layout = _layout(spark, "gold-preview")
-    _build_gold(spark, folder, layout)
+    _publish_gold(spark, folder, layout)
     return jobs.preview(spark, layout.gold, table, n)
 
 
-def raw_to_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def raw_to_gold_refresh(spark: SparkSession, folder: Folder) -> DataFrame:
     """The whole chain raw -> bronze -> silver -> gold; rows written per table."""
     layout = _layout(spark, "refresh")
-    bronze_report = jobs.run_bronze(spark, [table_path(folder, n) for n in DELIVERIES], layout.bronze)
-    silver_report = jobs.run_silver(spark, layout.bronze, layout.silver)
+    bronze_report = jobs.run_bronze(spark, delivery_paths(folder), layout.bronze)
+    silver_report = jobs.run_silver(spark, layout.bronze, layout.silver, selected(folder).rules)
     gold_counts = jobs.run_gold(spark, layout.silver, layout.gold)
     head = spark.createDataFrame(
         [
@@ -106,14 +120,14 @@ def raw_to_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return head.unionByName(gold_counts.select(F.lit("gold").alias("stage"), "table_name", "n_rows"))
 
 
-def trip_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def trip_rejects(spark: SparkSession, folder: Folder) -> DataFrame:
     """Quarantined rows: everything bronze holds that silver drops, with the failing stage."""
     layout = _layout(spark, "rejects")
-    jobs.run_rejects(spark, bronze(spark, folder, lineage=False), layout.quarantine)
+    jobs.run_rejects(spark, bronze(spark, folder, lineage=False), layout.quarantine, selected(folder).rules)
     return jobs.read_rejects(spark, layout.quarantine)
 
 
-def _revised_bronze(spark: SparkSession, folder: str, layout: jobs.Layout) -> None:
+def _revised_bronze(spark: SparkSession, folder: Folder, layout: jobs.Layout) -> None:
     jobs.replace_delivery(
         spark,
         layout.bronze,
@@ -123,7 +137,7 @@ def _revised_bronze(spark: SparkSession, folder: str, layout: jobs.Layout) -> No
     )
 
 
-def bronze_replace_file(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_replace_file(spark: SparkSession, folder: Folder) -> DataFrame:
     """Bronze after the revised February delivery replaced the original one."""
     layout = _layout(spark, "replace-file")
     _build_bronze(spark, folder, layout)
@@ -131,21 +145,21 @@ def bronze_replace_file(spark: SparkSession, folder: str) -> DataFrame:
     return read_by_month(spark, layout.bronze)
 
 
-def silver_reprocess_month(spark: SparkSession, folder: str, months=("2024-02",)) -> DataFrame:
+def silver_reprocess_month(spark: SparkSession, folder: Folder, months=("2024-02",)) -> DataFrame:
     """Silver after the listed months were recomputed from revised bronze."""
     layout = _layout(spark, "reprocess")
     _build_silver(spark, folder, layout)
     _revised_bronze(spark, folder, layout)
-    jobs.reprocess_months(spark, layout.bronze, layout.silver, months)
+    jobs.reprocess_months(spark, layout.bronze, layout.silver, months, selected(folder).rules)
     return silver_columns(read_by_month(spark, layout.silver))
 
 
-def gold_month_refresh(spark: SparkSession, folder: str, months=("2024-02",)) -> DataFrame:
+def gold_month_refresh(spark: SparkSession, folder: Folder, months=("2024-02",)) -> DataFrame:
     """Daily gold after the listed months were refreshed from reprocessed silver."""
     layout = _layout(spark, "gold-refresh")
     _build_gold(spark, folder, layout)
     _revised_bronze(spark, folder, layout)
-    jobs.reprocess_months(spark, layout.bronze, layout.silver, months)
+    jobs.reprocess_months(spark, layout.bronze, layout.silver, months, selected(folder).rules)
     jobs.refresh_gold_months(spark, layout.silver, layout.gold, months)
     return read_gold(spark, layout.gold, "daily_metrics").orderBy(*marts.DAILY.sort_columns())
 

@@ -25,6 +25,8 @@ from tripmart.config import MONTH
 NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 # Folder beside the month partitions with an empty file in the table's schema; readers skip it.
 SCHEMA = "_schema"
+# Folder beside the month partitions that tells that a stream reads the table; readers skip it.
+STREAMED = "_streamed"
 
 
 def months_held() -> Column:
@@ -131,9 +133,23 @@ def written_by_stream(spark: SparkSession, path: str) -> bool:
     Readers of such a table list only the files in its log, so files a batch
     job adds later would stay invisible.
     """
-    jvm = spark.sparkContext._jvm
-    log = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_spark_metadata")
-    return bool(log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log))
+    return _exists(spark, f"{path.rstrip('/')}/_spark_metadata")
+
+
+def mark_streamed(spark: SparkSession, path: str) -> None:
+    """Record that a stream reads a table, so that batch jobs leave its files in place."""
+    if not read_by_stream(spark, path):
+        spark.range(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{STREAMED}")
+
+
+def read_by_stream(spark: SparkSession, path: str) -> bool:
+    """Whether a stream has read a table as its source."""
+    return _exists(spark, f"{path.rstrip('/')}/{STREAMED}")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place))
 
 
 def write_gold(df: DataFrame, path: str) -> DataFrame:

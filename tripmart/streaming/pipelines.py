@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,15 +27,17 @@ from tripmart.functions.features import TRIP_FEATURES, month_key
 from tripmart.operators import marts, quality
 from tripmart.operators.ingest import stamp
 from tripmart.sources.raw import SchemaError, missing_required, require_columns
+from tripmart.sources.tables import mark_streamed
 from tripmart.streaming.sinks import update_log_writer
 
 
-def check_landed_files(spark: SparkSession, landing: str) -> list[str]:
+def check_landed_files(spark: SparkSession, landing: str, known: Collection[str] = ()) -> list[str]:
     """Fail, naming file and columns, when a landed delivery lacks a required column.
 
     A stream reads with a declared schema, under which a missing column would
     silently read as nulls, so each file's own footer schema is checked before
-    the stream starts.  Only footers are read; returns the files checked.
+    the stream starts.  Only footers are read, and none of deliveries already
+    ``known`` to be complete; returns the deliveries checked.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -42,6 +46,7 @@ def check_landed_files(spark: SparkSession, landing: str) -> list[str]:
     if not fs.exists(folder):
         return []
     files = [st.getPath().toString() for st in fs.listStatus(folder) if st.getPath().getName().endswith(".parquet")]
+    files = [f for f in files if f not in known]
     problems = []
     for f in files:
         missing = missing_required(spark.read.parquet(f).columns)
@@ -59,12 +64,12 @@ def _trigger(writer, available_now: bool, interval: str):
 def raw_stream(
     spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Raw rows of the Parquet files in ``landing``, oldest file first.
+    """Raw rows of the deliveries in ``landing``, files or folders of part files, oldest file first.
 
     ``files_per_batch`` caps the files a batch takes (all new files when
     None); every row of a file lands in the same batch either way.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return require_columns(reader.parquet(landing))
@@ -115,6 +120,7 @@ def refine_stream(
     Per batch, ``rows_in`` and ``rows_kept`` appear in the query progress
     (``observedMetrics["silver_batch_in"]`` and ``observedMetrics["silver_batch_kept"]``).
     """
+    mark_streamed(spark, bronze_path)
     reader = spark.readStream.schema(bronze_schema).option("basePath", bronze_path)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -148,6 +154,7 @@ def hourly_stream(
     The state keeps exact sums and counts per (month, hour); every batch
     publishes the groups it changed, finished as in the batch gold table.
     """
+    mark_streamed(spark, silver_path)
     reader = spark.readStream.schema(silver_schema).option("basePath", silver_path)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -179,9 +186,16 @@ def pickup_window_stream(
 
     Rows get silver's tests before counting.  There is no watermark: state
     for every window is kept, so rows weeks late still count.  A landed file
-    lacking a required column stops the run before it starts.
+    lacking a required column stops the run before its batch counts.
     """
-    check_landed_files(spark, landing)
+    checked = set(check_landed_files(spark, landing))
+    write_updates = update_log_writer(updates_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # The batch is computed by the write, so files that landed since the last one are checked first.
+        checked.update(check_landed_files(spark, landing, checked))
+        write_updates(batch, batch_id)
+
     raw = raw_stream(spark, landing, schema, files_per_batch).withColumn(MONTH, month_key(PICKUP))
     valid = quality.clean(raw, rules)
     counts = valid.groupBy(F.window(PICKUP, window).alias("w"), "PULocationID").agg(
@@ -196,6 +210,6 @@ def pickup_window_stream(
     writer = (
         out.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(update_log_writer(updates_path))
+        .foreachBatch(write)
     )
     return _trigger(writer, available_now, interval).start()
