@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 
 import duckdb
 
@@ -32,13 +33,9 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x) if not isinstance(x, str) else (False, "str", x) for x in row)
-
-
-def normalized(rows):
+def normalized(rows, in_order=False):
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+    return out if in_order else sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 def spark_rows(df):
@@ -49,10 +46,33 @@ def duck_rows(con, sql):
     return con.execute(sql).fetchall()
 
 
-def diff(expected, actual, limit=5):
-    e, a = normalized(expected), normalized(actual)
+# Spark's names of DuckDB's types.
+TYPES = {
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
+
+def duck_columns(con, sql):
+    """Names and (Spark) types of a statement's columns."""
+    return [(name, TYPES.get(kind, kind)) for name, kind, *_ in con.execute(f"DESCRIBE {sql}").fetchall()]
+
+
+def is_sorted(sql):
+    """Whether a statement sorts its result: an ORDER BY stands outside all parentheses."""
+    return bool(re.search(r"ORDER BY[^)]*(\([^()]*\)[^)]*)*$", sql, re.IGNORECASE))
+
+
+def diff(expected, actual, limit=5, in_order=False):
+    e, a = normalized(expected, in_order), normalized(actual, in_order)
     if e == a:
         return None
     missing = [r for r in e if r not in set(a)][:limit]
     extra = [r for r in a if r not in set(e)][:limit]
-    return f"{len(e)} expected vs {len(a)} actual rows; missing {missing}; unexpected {extra}"
+    order = "" if missing or extra else "; the order or the copies differ"
+    return f"{len(e)} expected vs {len(a)} actual rows; missing {missing}; unexpected {extra}{order}"
