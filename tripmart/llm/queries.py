@@ -8,12 +8,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.byte_tokens import decode_bytes, encode_bytes
+from tripmart.llm.fill_in_middle import cut_documents, digest_documents, in_output_order, restore_documents
 from tripmart.llm.language_model import score_documents
 from tripmart.llm.line_quality import score_quality
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.posting_lists import nearest_vectors
 from tripmart.llm.repeats import remove_repeats
+from tripmart.llm.source_words import compare_sources
 from tripmart.llm.token_counts import count_tokens
 from tripmart.llm.toxicity import score_toxicity
 from tripmart.llm.vector_links import linked_vectors
@@ -105,3 +108,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, by a model of four in five of the labelled ones."""
     documents, held_out = _table(spark, folder, "documents").select("doc_id", "text"), _held_out(5, 0)
     return _decided(score_toxicity(documents, _table(spark, folder, "labels").where(~held_out)), held_out)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that stand out in each."""
+    return compare_sources(_table(spark, folder, "documents"), least_documents=30, most_terms=50)
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle output and the text restored from it, as digests."""
+    output = in_output_order(cut_documents(_table(spark, folder, "documents"), seed=42, rate=50, suffix_first=80))
+    return digest_documents(restore_documents(output)).withColumnRenamed("sha256", "restored_sha256")
+
+
+def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded into byte-level tokens and decoded again, as counts and digests."""
+    ranks = _vocabulary("byte_bpe_50k.tiktoken").read_bytes()
+    decoded = decode_bytes(encode_bytes(_table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.call_function("div", F.octet_length("ids"), F.lit(4)).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )
