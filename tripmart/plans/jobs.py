@@ -2,10 +2,9 @@
 
 Each job reads its input by path, transforms it with the operators and writes
 Parquet.  Row counts are gathered with ``DataFrame.observe`` during the write
-itself, so no job re-runs its plan just to count.  Jobs that read a table
-and then replace part of it first write the new rows to a staging folder
-(cutting the lineage), so the replacing write never reads what it removes and
-a retried task recomputes from the staged copy.  Bronze carries a small
+itself, so no job re-runs its plan just to count.  Jobs that replace months of
+a table they read write each month once: the old files stay until every task
+of the write has finished, so a retried task still finds them.  Bronze carries a small
 ledger of rows per source file and month, which tells a delivery
 replacement which months to rewrite without scanning bronze.  Tables written
 by a streaming sink are refused by the rewriting jobs, since their readers
@@ -30,7 +29,7 @@ from tripmart.config import DEFAULT_RULES, GOLD_TABLES, MONTH, TripRules
 from tripmart.functions.exact import exact_sum, round2, value_count
 from tripmart.operators import marts, quality
 from tripmart.operators.ingest import stamp
-from tripmart.sources.raw import assert_loadable, conform_columns, read_raw, source_name
+from tripmart.sources.raw import delivery_name, read_deliveries, read_raw, source_name
 from tripmart.sources.tables import (
     NULL_MONTH,
     clear_months,
@@ -134,10 +133,16 @@ def run_bronze(
     null month is listed as ``None``), and records rows per source file and
     month in the ledger beside bronze (:func:`read_ledger`).
     """
-    _refuse_streamed(spark, bronze_path)
     raw = read_raw(spark, raw_paths)
+    return write_bronze(stamp(raw), raw.schema, bronze_path, balance_files)
+
+
+def write_bronze(stamped: DataFrame, schema: StructType, bronze_path: str, balance_files: bool = False) -> JobReport:
+    """Write stamped rows as the whole of bronze (see :func:`run_bronze`); ``schema`` is that of the raw rows."""
+    spark = stamped.sparkSession
+    _refuse_streamed(spark, bronze_path)
     obs = Observation("bronze")
-    stamped = stamp(raw).observe(
+    observed = stamped.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
         F.collect_set(MONTH).alias("months"),
@@ -145,7 +150,7 @@ def run_bronze(
     )
     if read_ledger(spark, bronze_path) is not None:
         _empty_ledger(spark, bronze_path)
-    write_by_month(stamped, bronze_path, balance_files=balance_files)
+    write_by_month(observed, bronze_path, balance_files=balance_files)
     # The ledger reads only the file and month columns of what was just written.
     _ledger_rows(read_by_month(spark, bronze_path)).write.mode("overwrite").parquet(ledger_path(bronze_path))
     got = obs.get
@@ -155,12 +160,12 @@ def run_bronze(
     report = JobReport(
         {
             "raw_rows": rows,
-            "raw_columns": len(raw.columns),
-            "schema": raw.schema.simpleString(),
+            "raw_columns": len(schema),
+            "schema": schema.simpleString(),
             "partitions": partitions,
         }
     )
-    log.info("bronze: %s rows, %s columns, partitions %s", rows, len(raw.columns), partitions)
+    log.info("bronze: %s rows, %s columns, partitions %s", rows, len(schema), partitions)
     return report
 
 
@@ -173,49 +178,49 @@ def replace_delivery(
 ) -> JobReport:
     """Swap the rows of a superseded delivery in bronze for those of its revision.
 
-    Only month partitions holding rows of either delivery are rewritten; rows
-    of other deliveries in them are kept as they are.  Rows already taken
-    from the revision are replaced too, so applying the same revision again
-    leaves bronze unchanged.  ``superseded`` is the delivery's name (its file
-    name without ``.parquet``).  The months to rewrite come from the ledger
-    when bronze has one, so finding them does not scan bronze; the ledger is
-    then brought up to date.
+    Only month partitions holding rows of either delivery are rewritten, each
+    once; rows of other deliveries in them are kept as they are.  Rows already
+    taken from the revision are replaced too, so applying the same revision
+    again leaves bronze unchanged.  ``superseded`` is the delivery's name (its
+    file name without ``.parquet``).  The months to rewrite come from the
+    ledger when bronze has one, so finding them does not scan bronze; the
+    ledger is then brought up to date, by way of ``staging_path``.
     """
+    current = read_by_month(spark, bronze_path)
+    target = StructType([f for f in current.schema.fields if f.name not in (MONTH, "ingested_at", "source_file")])
+    revision = read_deliveries(spark, [revised_path], target)
+    stamped = stamp(revision, source_file=F.col("source_file"))
+    revised_name = delivery_name(revised_path)
+    return exchange_rows(spark, bronze_path, {superseded, revised_name}, stamped, staging_path)
+
+
+def exchange_rows(
+    spark: SparkSession, bronze_path: str, gone: set[str], stamped: DataFrame | None, staging_path: str
+) -> JobReport:
+    """Take the rows of the deliveries ``gone`` out of bronze and put others in, rewriting each month concerned once."""
     _refuse_stream_table(spark, bronze_path)
     _refuse_streamed(spark, bronze_path)
     current = read_by_month(spark, bronze_path)
-    target = StructType([f for f in current.schema.fields if f.name not in (MONTH, "ingested_at", "source_file")])
-    revised_name = revised_path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
-    scan = spark.read.parquet(revised_path)
-    assert_loadable({revised_name: scan.schema})
-    revision = scan.select(*conform_columns(scan, target), scan["_metadata.file_path"].alias("_file"))
-    stamped = _stamp_with_file(revision)
-    names = source_name("source_file")
-    # Months holding rows of either delivery: bounded by the number of months, so the
+    stamped = current.limit(0) if stamped is None else stamped
+    leaves = source_name("source_file").isin(*gone)
+    # Months holding rows of these deliveries: bounded by the number of months, so the
     # list comes to the driver and prunes partitions in the reads below.
     ledger = read_ledger(spark, bronze_path)
-    holding = (ledger if ledger is not None else current).where(names.isin(superseded, revised_name))
+    holding = (ledger if ledger is not None else current).where(leaves)
     touched = [r[MONTH] for r in holding.select(MONTH).union(stamped.select(MONTH)).distinct().collect()]
     in_touched = F.col(MONTH).isin(*[m for m in touched if m is not None])
     if None in touched:
         in_touched = in_touched | F.col(MONTH).isNull()
-    kept = current.where(in_touched & ~names.isin(superseded, revised_name))
-    merged = kept.unionByName(stamped.select(*current.columns))
+    merged = current.where(in_touched & ~leaves).withColumn("_new", F.lit(False))
+    merged = merged.unionByName(stamped.select(*current.columns, F.lit(True).alias("_new")))
     obs = Observation("replace")
-    write_by_month(
-        merged.observe(
-            obs, F.count_if(names == revised_name).alias("revised_rows"), months_held().alias("written")
-        ),
-        staging_path,
-    )
-    staged = read_by_month(spark, staging_path, stored_schema(merged))
+    observed = merged.observe(obs, F.count_if("_new").alias("revised_rows"), months_held().alias("written"))
     if ledger is not None:
-        # Entries of the two deliveries are replaced by the revision's, counted from the staged rows.
-        fresh = _ledger_rows(staged.where(names == revised_name))
-        updated = ledger.where(~names.isin(superseded, revised_name)).unionByName(fresh)
+        # Entries of the deliveries that go are replaced by those of the new rows.
+        updated = ledger.where(~leaves).unionByName(_ledger_rows(stamped))
         updated.write.mode("overwrite").parquet(f"{staging_path}/{LEDGER}")
         _empty_ledger(spark, bronze_path)
-    replace_months(staged, bronze_path)
+    replace_months(observed.drop("_new"), bronze_path)
     clear_months(spark, bronze_path, current.schema, {m or NULL_MONTH for m in touched} - set(obs.get["written"]))
     if ledger is not None:
         spark.read.parquet(f"{staging_path}/{LEDGER}").write.mode("overwrite").parquet(ledger_path(bronze_path))
@@ -237,11 +242,6 @@ def _refuse_streamed(spark: SparkSession, path: str) -> None:
         )
 
 
-def _stamp_with_file(revision: DataFrame) -> DataFrame:
-    """Stamp conformed revision rows, taking the source file from the carried ``_file`` column."""
-    return stamp(revision.withColumnRenamed("_file", "source_file"), source_file=F.col("source_file"))
-
-
 # ------------------------------------------------------------------ silver
 
 

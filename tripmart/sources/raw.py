@@ -8,6 +8,7 @@ one target schema, failing on any value that would not convert exactly.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -201,3 +202,39 @@ def read_unified(
             part = part.withColumn("source_name", F.lit(name))
         parts.append(part)
     return reduce(DataFrame.unionByName, parts)
+
+
+def delivery_name(path: str) -> str:
+    """Name of the delivery at a path: its file or folder name without ``.parquet``."""
+    return path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
+
+
+def read_deliveries(spark: SparkSession, paths: Sequence[str], target: T.StructType = RAW_SCHEMA) -> DataFrame:
+    """Deliveries with drifting schemas as one table in ``target``, each row with its ``source_file``.
+
+    Deliveries of the same schema are scanned together, so the plan grows with
+    the number of schemas.  Fails, naming delivery and column, when a required
+    column is missing or of a wrong type.
+    """
+    schemas = {path: spark.read.parquet(path).schema for path in paths}
+    assert_loadable({delivery_name(path): schema for path, schema in schemas.items()})
+    alike = defaultdict(list)
+    for path, schema in schemas.items():
+        alike[schema.json()].append(path)
+    scans = [spark.read.parquet(*group) for group in alike.values()]
+    return reduce(
+        DataFrame.unionByName,
+        [scan.select(*conform_columns(scan, target), scan["_metadata.file_path"].alias("source_file")) for scan in scans],
+    )
+
+
+def find_deliveries(spark: SparkSession, folder: str, prefix: str = "yellow_", revised: str = "_rev") -> list[str]:
+    """Paths of the trip deliveries that a folder holds, without those that a revision in it supersedes.
+
+    The revision of delivery ``X`` is named ``X_rev``.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = {s.getPath().getName() for s in files.listStatus(place)}
+    names = {n.removesuffix(".parquet") for n in names if n.startswith(prefix) and n.endswith(".parquet")}
+    return [f"{folder.rstrip('/')}/{n}.parquet" for n in sorted(names) if f"{n}{revised}" not in names]

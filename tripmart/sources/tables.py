@@ -27,6 +27,8 @@ NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 SCHEMA = "_schema"
 # Folder beside the month partitions that tells that a stream reads the table; readers skip it.
 STREAMED = "_streamed"
+# Folder beside the month partitions with the deliveries whose rows readers leave out, a version for each change.
+HIDDEN = "_hidden"
 
 
 def months_held() -> Column:
@@ -121,10 +123,39 @@ def stored_schema(df: DataFrame) -> T.StructType:
 
 
 def read_by_month(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a month-partitioned table; filters on the month prune partitions."""
+    """Read a month-partitioned table; filters on the month prune partitions.
+
+    Rows of deliveries that are hidden (:func:`hide_deliveries`) are left out.
+    """
     if schema is None:
         schema = month_table_schema(spark, path)
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    for name in sorted(hidden_deliveries(spark, path)):
+        # Files hold one delivery or few, so Parquet's dictionaries rule most of a hidden one's out unread.
+        rows = rows.where(F.col("source_file").isNull() | ~F.col("source_file").contains(f"/{name}.parquet"))
+    return rows
+
+
+def hidden_deliveries(spark: SparkSession, path: str) -> set[str]:
+    """Names of the deliveries whose rows readers of a table leave out."""
+    place = f"{path.rstrip('/')}/{HIDDEN}"
+    if not _exists(spark, place):
+        return set()
+    kept = spark.read.schema("delivery string, version int").parquet(place)
+    # A few names for each change ever made; the latest version holds.
+    versions = kept.groupBy("version").agg(F.collect_set("delivery")).orderBy(F.desc("version")).first()
+    return set(versions[1]) if versions else set()
+
+
+def hide_deliveries(spark: SparkSession, path: str, names: set[str]) -> None:
+    """From now on, let readers of a table leave out exactly the rows of these deliveries.
+
+    The list is one new file, so readers have either the old list or the new one.
+    """
+    place = f"{path.rstrip('/')}/{HIDDEN}"
+    last = spark.read.schema("delivery string, version int").parquet(place).agg(F.max("version")).first()[0] if _exists(spark, place) else None
+    listed = spark.createDataFrame([(name,) for name in sorted(names)] or [(None,)], "delivery string").coalesce(1)
+    listed.write.mode("overwrite").parquet(f"{place}/version={(last or 0) + 1}")
 
 
 def written_by_stream(spark: SparkSession, path: str) -> bool:
