@@ -111,14 +111,15 @@ def _empty_ledger(spark: SparkSession, bronze_path: str) -> None:
     rows.write.mode("overwrite").parquet(ledger_path(bronze_path))
 
 
-def _ledger_rows(bronze: DataFrame) -> DataFrame:
+def ledger_rows(bronze: DataFrame) -> DataFrame:
+    """Rows per (source file, month) of stamped rows, as the ledger holds them."""
     return bronze.groupBy("source_file", MONTH).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def rebuild_ledger(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Recount a batch-written bronze into its ledger (for bronze written without one); returns it."""
     _refuse_stream_table(spark, bronze_path)
-    _ledger_rows(read_by_month(spark, bronze_path)).write.mode("overwrite").parquet(ledger_path(bronze_path))
+    ledger_rows(read_by_month(spark, bronze_path)).write.mode("overwrite").parquet(ledger_path(bronze_path))
     return read_ledger(spark, bronze_path)
 
 
@@ -152,7 +153,7 @@ def write_bronze(stamped: DataFrame, schema: StructType, bronze_path: str, balan
         _empty_ledger(spark, bronze_path)
     write_by_month(observed, bronze_path, balance_files=balance_files)
     # The ledger reads only the file and month columns of what was just written.
-    _ledger_rows(read_by_month(spark, bronze_path)).write.mode("overwrite").parquet(ledger_path(bronze_path))
+    ledger_rows(read_by_month(spark, bronze_path)).write.mode("overwrite").parquet(ledger_path(bronze_path))
     got = obs.get
     rows = got["rows"]
     # The months written, observed during the write (a set bounded by the number of months).
@@ -198,8 +199,7 @@ def exchange_rows(
     spark: SparkSession, bronze_path: str, gone: set[str], stamped: DataFrame | None, staging_path: str
 ) -> JobReport:
     """Take the rows of the deliveries ``gone`` out of bronze and put others in, rewriting each month concerned once."""
-    _refuse_stream_table(spark, bronze_path)
-    _refuse_streamed(spark, bronze_path)
+    refuse_rewrites(spark, bronze_path)
     current = read_by_month(spark, bronze_path)
     stamped = current.limit(0) if stamped is None else stamped
     leaves = source_name("source_file").isin(*gone)
@@ -217,7 +217,7 @@ def exchange_rows(
     observed = merged.observe(obs, F.count_if("_new").alias("revised_rows"), months_held().alias("written"))
     if ledger is not None:
         # Entries of the deliveries that go are replaced by those of the new rows.
-        updated = ledger.where(~leaves).unionByName(_ledger_rows(stamped))
+        updated = ledger.where(~leaves).unionByName(ledger_rows(stamped))
         updated.write.mode("overwrite").parquet(f"{staging_path}/{LEDGER}")
         _empty_ledger(spark, bronze_path)
     replace_months(observed.drop("_new"), bronze_path)
@@ -227,6 +227,12 @@ def exchange_rows(
     return JobReport({"revised_rows": obs.get["revised_rows"], "months": touched})
 
 
+def refuse_rewrites(spark: SparkSession, path: str) -> None:
+    """Fail if a stream writes or reads a table, so that a batch job mustn't rewrite its months."""
+    _refuse_stream_table(spark, path)
+    _refuse_streamed(spark, path)
+
+
 def _refuse_stream_table(spark: SparkSession, path: str) -> None:
     """Batch rewrites of a stream-written table would be invisible to its readers; refuse them."""
     if written_by_stream(spark, path):
@@ -334,8 +340,7 @@ def reprocess_months(
     no valid rows is emptied.  Other months' files are not touched, and gold
     is left alone.
     """
-    _refuse_stream_table(spark, silver_path)
-    _refuse_streamed(spark, silver_path)
+    refuse_rewrites(spark, silver_path)
     months = tuple(months)
     unknown = [m for m in months if m not in rules.months]
     if unknown:

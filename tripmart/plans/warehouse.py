@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.config import GOLD_TABLES, MONTH
 from tripmart.functions.features import TRIP_FEATURES
 from tripmart.operators import marts
-from tripmart.plans import jobs
+from tripmart.plans import jobs, maintenance
 from tripmart.plans.folder import (
     ORIGINAL_FEBRUARY,
     REVISED_FEBRUARY,
@@ -164,10 +164,48 @@ def gold_month_refresh(spark: SparkSession, folder: Folder, months=("2024-02",))
     return read_gold(spark, layout.gold, "daily_metrics").orderBy(*marts.DAILY.sort_columns())
 
 
+def _load_in_steps(spark: SparkSession, folder: Folder, layout: jobs.Layout) -> None:
+    """Load the first delivery, then all of them, then all again, as scheduled loads of a growing folder do."""
+    paths = delivery_paths(folder)
+    for run, seen in enumerate((paths[:1], paths, paths)):
+        maintenance.load_new_deliveries(spark, seen, layout.bronze, f"{layout.staging}/load-{run}")
+
+
+def bronze_ingest_incremental(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Bronze after loads that each took only the deliveries it didn't have yet."""
+    layout = _layout(spark, "ingest-incremental")
+    _load_in_steps(spark, folder, layout)
+    return read_by_month(spark, layout.bronze)
+
+
+def bronze_compact(spark: SparkSession, folder: Folder, target: int = 128 << 20) -> DataFrame:
+    """Rows and files of each bronze month, before and after the files that loads left were merged."""
+    layout = _layout(spark, "compact")
+    _load_in_steps(spark, folder, layout)
+    return maintenance.compact_months(spark, layout.bronze, target)
+
+
+def revision_rollout(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The days whose published figures changed as the revised February delivery went through all tables."""
+    layout = _layout(spark, "rollout")
+    _build_gold(spark, folder, layout)
+    revised = table_path(folder, REVISED_FEBRUARY)
+    return maintenance.roll_out_revision(spark, layout, ORIGINAL_FEBRUARY, revised, f"{layout.staging}/bronze", selected(folder).rules)
+
+
+def folder_refresh(spark: SparkSession, folder: Folder, months=("2024-01", "2024-02", "2024-03")) -> DataFrame:
+    """Rows and trips of every table and month, built from all trip deliveries that the folder holds."""
+    layout, chosen = _layout(spark, "folder-refresh"), selected(folder)
+    return maintenance.refresh_from_folder(spark, chosen.path, layout, months, chosen.rules)
+
+
 __all__ = [
     "GOLD_TABLES",
+    "bronze_compact",
     "bronze_ingest",
+    "bronze_ingest_incremental",
     "bronze_replace_file",
+    "folder_refresh",
     "gold_month_refresh",
     "gold_preview",
     "gold_publish",
@@ -175,6 +213,7 @@ __all__ = [
     "gold_row_counts",
     "partitioned_roundtrip",
     "raw_to_gold_refresh",
+    "revision_rollout",
     "silver_reprocess_month",
     "silver_trips",
     "trip_rejects",

@@ -74,14 +74,25 @@ def replace_months(df: DataFrame, path: str) -> None:
     )
 
 
-def stored_months(spark: SparkSession, path: str) -> list[str]:
-    """Months that a table has partitions for, from its folder names; none if there is no table."""
+def _listed(spark: SparkSession, path: str) -> list:
+    """What Hadoop tells of the files and folders in a folder; nothing if it doesn't exist."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+    return list(files.listStatus(folder)) if files.exists(folder) else []
+
+
+def stored_months(spark: SparkSession, path: str) -> list[str]:
+    """Months that a table has partitions for, from its folder names; none if there is no table."""
+    names = [s.getPath().getName() for s in _listed(spark, path)]
     return [n.removeprefix(f"{MONTH}=") for n in names if n.startswith(f"{MONTH}=")]
 
 
+def month_files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The sizes of each month's data files, for months that have any."""
+    sizes = {m: [s.getLen() for s in _listed(spark, f"{path}/{MONTH}={m}") if s.getPath().getName()[0] not in "._"] for m in stored_months(spark, path)}
+    return {month: own for month, own in sizes.items() if own}
+
+
 def clear_months(spark: SparkSession, path: str, schema: T.StructType, months: set[str]) -> None:
     """Empty month partitions that received no new rows.
 
@@ -122,15 +133,15 @@ def stored_schema(df: DataFrame) -> T.StructType:
     return T.StructType(fields + [T.StructField(MONTH, T.StringType(), True)])
 
 
-def read_by_month(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_by_month(spark: SparkSession, path: str, schema: T.StructType | None = None, hidden: bool = True) -> DataFrame:
     """Read a month-partitioned table; filters on the month prune partitions.
 
-    Rows of deliveries that are hidden (:func:`hide_deliveries`) are left out.
+    Rows of hidden deliveries (:func:`hide_deliveries`) are left out, unless ``hidden`` is false.
     """
     if schema is None:
         schema = month_table_schema(spark, path)
     rows = spark.read.schema(schema).parquet(path)
-    for name in sorted(hidden_deliveries(spark, path)):
+    for name in sorted(hidden_deliveries(spark, path)) if hidden else ():
         # Files hold one delivery or few, so Parquet's dictionaries rule most of a hidden one's out unread.
         rows = rows.where(F.col("source_file").isNull() | ~F.col("source_file").contains(f"/{name}.parquet"))
     return rows
@@ -138,24 +149,28 @@ def read_by_month(spark: SparkSession, path: str, schema: T.StructType | None =
 
 def hidden_deliveries(spark: SparkSession, path: str) -> set[str]:
     """Names of the deliveries whose rows readers of a table leave out."""
-    place = f"{path.rstrip('/')}/{HIDDEN}"
-    if not _exists(spark, place):
-        return set()
-    kept = spark.read.schema("delivery string, version int").parquet(place)
-    # A few names for each change ever made; the latest version holds.
-    versions = kept.groupBy("version").agg(F.collect_set("delivery")).orderBy(F.desc("version")).first()
-    return set(versions[1]) if versions else set()
+    return read_names(spark, f"{path.rstrip('/')}/{HIDDEN}")
 
 
 def hide_deliveries(spark: SparkSession, path: str, names: set[str]) -> None:
-    """From now on, let readers of a table leave out exactly the rows of these deliveries.
+    """From now on, let readers of a table leave out exactly the rows of these deliveries."""
+    write_names(spark, f"{path.rstrip('/')}/{HIDDEN}", names)
 
-    The list is one new file, so readers have either the old list or the new one.
-    """
-    place = f"{path.rstrip('/')}/{HIDDEN}"
-    last = spark.read.schema("delivery string, version int").parquet(place).agg(F.max("version")).first()[0] if _exists(spark, place) else None
-    listed = spark.createDataFrame([(name,) for name in sorted(names)] or [(None,)], "delivery string").coalesce(1)
-    listed.write.mode("overwrite").parquet(f"{place}/version={(last or 0) + 1}")
+
+def read_names(spark: SparkSession, place: str) -> set[str]:
+    """The list of names that :func:`write_names` last wrote to a folder; empty if there is none."""
+    if not _exists(spark, place):
+        return set()
+    kept = spark.read.schema("name string, version int").parquet(place)
+    latest = kept.groupBy("version").agg(F.collect_set("name")).orderBy(F.desc("version")).first()
+    return set(latest[1]) if latest else set()
+
+
+def write_names(spark: SparkSession, place: str, names: set[str]) -> None:
+    """Replace a list of names.  Each version is one new file, so readers get either the old list or the new one."""
+    versions = [s.getPath().getName().removeprefix("version=") for s in _listed(spark, place)]
+    listed = spark.createDataFrame([(name,) for name in sorted(names)] or [(None,)], "name string").coalesce(1)
+    listed.write.parquet(f"{place}/version={1 + max((int(v) for v in versions if v.isdigit()), default=0)}")
 
 
 def written_by_stream(spark: SparkSession, path: str) -> bool:
