@@ -22,6 +22,11 @@ def file_uri(df: DataFrame) -> Column:
     return df["_metadata.file_path"]
 
 
+def delivery_uri(df: DataFrame) -> Column:
+    """URI of the delivery each row was read from: the file, or the ``.parquet`` folder that its part files are in."""
+    return F.regexp_replace(file_uri(df), r"\.parquet/.*$", ".parquet")
+
+
 def stamp(df: DataFrame, source_file: Column | None = None, loaded_at: Column | None = None) -> DataFrame:
     """Append ``ingested_at``, ``source_file`` and ``pickup_month`` to raw rows.
 

@@ -48,6 +48,9 @@ def _ratio(num: str, den: str, scale: int, decimals: int) -> str:
     )
 
 
+# The same for statements in other modules.
+exact_value, exact_mean, exact_ratio = _ex, _mean2, _ratio
+
 RAW_CTE = """
 raw AS (
   SELECT * FROM yellow_2024_01

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.config import DEFAULT_RULES, MONTH, PICKUP, TripRules
 from tripmart.functions.features import TRIP_FEATURES, month_key
 from tripmart.operators import marts, quality
-from tripmart.operators.ingest import stamp
+from tripmart.operators.ingest import delivery_uri, stamp
 from tripmart.sources.raw import SchemaError, missing_required, require_columns
 from tripmart.sources.tables import mark_streamed
 from tripmart.streaming.sinks import update_log_writer
@@ -93,7 +93,8 @@ def ingest_stream(
     a file share it.
     """
     check_landed_files(spark, landing)
-    stamped = stamp(raw_stream(spark, landing, schema, files_per_batch))
+    raw = raw_stream(spark, landing, schema, files_per_batch)
+    stamped = stamp(raw, source_file=delivery_uri(raw))
     writer = (
         stamped.writeStream.format("parquet")
         .option("path", bronze_path)
