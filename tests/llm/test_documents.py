@@ -146,3 +146,18 @@ def test_null_and_repeated_ids(spark):
     assert sorted((r.doc_id or 0, r.kept) for r in near_duplicates(rows).collect()) == [(0, True), (0, True), (3, True), (3, True), (5, False)]
     assert sorted((r.doc_id or 0, r.n_removed) for r in remove_repeats(rows).collect()) == [(0, 0), (0, 0), (3, 0), (3, 0), (5, 80)]
     assert score_documents(rows, rows.where(F.lit(False))).count() == 5
+
+
+def test_two_million_spaces_are_packed(spark):
+    path = vocabulary("byte_bpe_50k.json")
+    text = "start<|endoftext|>" + " " * 2_000_000 + "end\n"
+    ids = [*Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids, 0]
+    rows = pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), path.read_text()).collect()
+    assert [x for r in sorted(rows, key=lambda r: r.start) for x in np.frombuffer(r.ids, "<u4").tolist()] == ids
+
+
+def test_repeats_keep_columns_of_any_name(spark):
+    schema = "doc_id long, text string, starts string, id_key string, counts int"
+    kept = remove_repeats(spark.createDataFrame([(1, "a b", "x", "y", 3)], schema))
+    assert kept.columns == ["doc_id", "text", "starts", "id_key", "counts", "n_words", "n_removed"]
+    assert tuple(kept.first()) == (1, "a b", "x", "y", 3, 2, 0)

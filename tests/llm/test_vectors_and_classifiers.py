@@ -58,6 +58,42 @@ def test_search_recall(spark, rows):
     assert hits >= 0.9 * 300
 
 
+def test_outliers_copies_and_ties_get_all_their_neighbours(spark):
+    """Two far outliers, a vector with many copies, equally far ones, and rows given twice; looking through all lists is exact."""
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(1000, 8)).round(1)
+    vectors[0], vectors[100] = 900, -900
+    vectors[200:215] = vectors[200]
+    vectors[300] = 0.5
+    for i in range(12):  # all at the same distance from vector 300
+        vectors[301 + i] = vectors[300] + np.roll([0.01, 0, 0, 0, 0, 0, 0, 0], i % 8) * (1 if i < 8 else -1)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:3] + rows[100:101] * 12, "vec_id long, embedding array<double>")
+    expected = {}
+    for query in range(0, 1000, 100):
+        distance = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+        expected[query] = [i for i in np.lexsort((np.arange(1000), distance)).tolist() if i != query][:10]
+    for ratio in (1.3, float("inf")):
+        found = nearest_vectors(table, F.col("vec_id") % 100 == 0, ratio=ratio).orderBy("query_id", "rank").collect()
+        got = {query: [r.vec_id for r in found if r.query_id == query] for query in expected}
+        assert all(len(own) == 10 for own in got.values())
+        assert ratio < 2 or got == expected
+        assert [got[i] for i in (0, 100, 200)] == [expected[i] for i in (0, 100, 200)]
+
+
+def test_a_row_given_twice_stays_two_rows(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0), (3, [0.0, 1.0], 0)]
+    found = linked_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3)]
+
+
+def test_scores_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert [r.score for r in score_quality(docs, none).collect()] == [0.5, 0.5]
+    assert all(0 <= r.score <= 1 for r in score_toxicity(docs, none).collect())
+
+
 def test_vectors_of_an_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert linked_vectors(none).count() == nearest_vectors(none, F.lit(True)).count() == 0

@@ -167,7 +167,10 @@ def _adam(gradient, size: int, steps: int, rate: float) -> np.ndarray:
 def fit(lines: Lines, good: np.ndarray, turns: int = 3, steps: int = 80) -> LineField:
     """Fit the field to texts of which it's known whether they are good."""
     inputs = with_neighbours(lines)
-    centre, scale = inputs.mean(axis=0), inputs.std(axis=0)
+    if len(inputs):
+        centre, scale = inputs.mean(axis=0), inputs.std(axis=0)
+    else:
+        centre, scale = np.zeros(inputs.shape[1]), np.ones(inputs.shape[1])
     centre[scale < 1e-9], scale[scale < 1e-9] = 0, 1
     inputs = (inputs - centre) / scale
     text = np.repeat(np.arange(len(good)), np.diff(lines.first))
@@ -205,6 +208,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     the texts of ``TRAINING_DOCUMENTS`` of them at most, picked by a hash of
     doc_id.  Adds the column ``score`` to ``docs`` and replaces one that is
     there.  Null texts and texts without words get the share of good labels.
+    Without labelled texts every score is 0.5.
     """
     table = labelled_sample(docs, labels, "quality", TRAINING_DOCUMENTS).toArrow().combine_chunks()
     texts = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())

@@ -15,6 +15,7 @@ a task is cut to shorter contexts.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -25,17 +26,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.byte_tokens import SPLIT, TextEncoder, stand_ins
 from tripmart.llm.words import pieces
 
 #: Tokens that a task packs together; sequences in a step group.
 POOL_TOKENS, GROUP = 2_000_000, 64
-#: How byte-level vocabularies of this kind split a text before merging.
-SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space that is too long for the tokenizer library, which fails at about twice as many characters.
+LONG_SPACE = re.compile(r"\s{500000}")
 
 
-@lru_cache(1)
-def byte_encoding(vocabulary: str) -> tiktoken.Encoding:
-    """An encoder for the JSON of a byte-level tokenizer whose ids stand in merge order.
+def byte_vocabulary(vocabulary: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ranks and special tokens from the JSON of a byte-level tokenizer whose ids stand in merge order.
 
     Such files write each byte as one printable character: a byte that is
     printable itself as that, the others as the characters from 256 on.
@@ -44,10 +45,31 @@ def byte_encoding(vocabulary: str) -> tiktoken.Encoding:
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*printable}))}
     special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
-    ranks = {bytes(byte[c] for c in piece): i for piece, i in parsed["model"]["vocab"].items() if piece not in special}
+    return {bytes(byte[c] for c in piece): i for piece, i in parsed["model"]["vocab"].items() if piece not in special}, special
+
+
+@lru_cache(1)
+def byte_encoding(vocabulary: str) -> tiktoken.Encoding:
+    """An encoder for the JSON of a byte-level tokenizer."""
+    ranks, special = byte_vocabulary(vocabulary)
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(1)
+def _patient_encoder(vocabulary: str) -> tuple[TextEncoder, dict[str, int]]:
+    ranks, special = byte_vocabulary(vocabulary)
+    return TextEncoder(ranks, stand_ins()), special
+
+
+def encode_text(text: str, vocabulary: str) -> bytes:
+    """The ids of a text (little-endian 32-bit numbers), special tokens included."""
+    if len(text) < 500_000 or not LONG_SPACE.search(text):
+        return byte_encoding(vocabulary).encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    encoder, special = _patient_encoder(vocabulary)
+    parts = re.split("(" + "|".join(map(re.escape, special)) + ")", text) if special else [text]
+    return b"".join(np.array([special[part]], "<u4").tobytes() if part in special else encoder.encode(part) for part in parts)
+
+
 class Shelves:
     """Pieces of documents (document, start, length) by length."""
 
@@ -140,7 +162,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, longest: int = 1024, shorte
     names = [part.split()[0] for part in schema.split(", ")]
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, ending = byte_encoding(shared.value), np.array([end_id], "<u4").tobytes()
+        ending = np.array([end_id], "<u4").tobytes()
         base = TaskContext.get().partitionId() << 33
         sequences = steps = 0
         ids: list[bytes] = []
@@ -182,7 +204,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, longest: int = 1024, shorte
 
         waiting = 0
         for batch in pieces(batches):
-            new = [encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + ending for text in batch["text"].to_pylist()]
+            new = [encode_text(text or "", shared.value) + ending for text in batch["text"].to_pylist()]
             ids, doc_ids = ids + new, doc_ids + batch["doc_id"].to_pylist()
             waiting += sum(map(len, new)) // 4
             if waiting >= POOL_TOKENS:

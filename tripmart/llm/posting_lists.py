@@ -3,8 +3,9 @@
 Centroids of a bounded sample head the lists.  Every vector goes to the list of
 its nearest centroid, and near a border to those of others too, unless two of
 them lie in the same direction.  Queries find their nearest centroids by
-walking a small graph of them, keep those whose distance is within a ratio of
-the nearest, and meet the vectors on these lists in a join.  Distances to all
+walking a small graph of them, go as far as it takes to meet enough vectors,
+add the lists within a ratio of that distance, and meet the vectors on these
+lists in a join.  Distances to all
 vectors on a list are exact.
 """
 
@@ -25,8 +26,10 @@ from tripmart.llm.vectors import matrix, usable
 SAMPLE, SHARE, BLOCK = 16_384, 64, 8192
 #: Lists that a vector goes to at most, and how much farther than the nearest their centroids may be.
 REPLICAS, BORDER = 4, 1.1
-#: Neighbours of a centroid in the graph, and centroids a search keeps in view.
-NEIGHBOURS, VIEW = 24, 160
+#: Vectors of the table for each list, from which on there are more lists; vectors of the sample for each centroid then, at least.
+FULL, LEAST_SHARE = 65_536, 4
+#: Neighbours of a centroid in the graph, and the share of all centroids that a search keeps in view.
+NEIGHBOURS, VIEW = 24, 0.625
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -54,15 +57,35 @@ class CentroidGraph:
 
     centres: np.ndarray
     neighbours: np.ndarray
+    sizes: np.ndarray  # vectors of the sample nearest to each centroid, so each list has as many at least
 
     @classmethod
-    def build(cls, centres: np.ndarray) -> CentroidGraph:
+    def build(cls, centres: np.ndarray, sample: np.ndarray) -> CentroidGraph:
         nearest = np.argsort(_distances(centres, centres), axis=1, kind="stable")[:, 1 : NEIGHBOURS + 1]
         ring = (np.arange(len(centres))[:, None] + [1, len(centres) // 2]) % len(centres)
-        return cls(centres, np.hstack([nearest, ring]))
-
-    def search(self, query: np.ndarray, ratio: float) -> list[int]:
-        """The centroids found within ``ratio`` times the distance of the nearest, by best-first search."""
+        own = np.concatenate([_distances(sample[i : i + BLOCK], centres).argmin(axis=1) for i in range(0, len(sample), BLOCK)])
+        return cls(centres, np.hstack([nearest, ring]), np.bincount(own, minlength=len(centres)))
+
+    def search(self, query: np.ndarray, ratio: float, least: int) -> np.ndarray:
+        """The lists to look through for a query, by best-first search.
+
+        They are those within ``ratio`` times the distance at which the nearest lists hold ``least`` vectors
+        together; all lists, if ``ratio`` is infinite or they hold fewer.
+        """
+        if np.isinf(ratio):
+            return np.arange(len(self.centres))
+        found = self._walk(query, max(int(VIEW * len(self.centres)), 1))
+        if self.sizes[found].sum() < least:
+            found = np.arange(len(self.centres))
+        distance = np.linalg.norm(self.centres[found] - query, axis=1)
+        order = np.argsort(distance, kind="stable")
+        enough = np.searchsorted(self.sizes[found[order]].cumsum(), least)
+        if enough == len(found):
+            return found
+        return found[distance <= ratio * distance[order[enough]] + 1e-12]
+
+    def _walk(self, query: np.ndarray, most: int) -> np.ndarray:
+        """About the ``most`` nearest centroids."""
         measure = lambda at: np.linalg.norm(self.centres[at] - query, axis=1)
         seen = np.zeros(len(self.centres), bool)
         seen[0] = True
@@ -70,17 +93,16 @@ class CentroidGraph:
         ahead, view = [(start, 0)], [(-start, 0)]
         while ahead:
             distance, at = heapq.heappop(ahead)
-            if len(view) >= VIEW and distance > -view[0][0]:
+            if len(view) >= most and distance > -view[0][0]:
                 break
             new = np.unique(self.neighbours[at])
             new = new[~seen[new]]
             seen[new] = True
             for d, i in zip(measure(new).tolist(), new.tolist()):
-                if len(view) < VIEW or d < -view[0][0]:
+                if len(view) < most or d < -view[0][0]:
                     heapq.heappush(ahead, (d, i))
-                    (heapq.heappush if len(view) < VIEW else heapq.heapreplace)(view, (-d, i))
-        nearest = -max(view)[0]
-        return [i for d, i in view if -d <= ratio * nearest + 1e-12]
+                    (heapq.heappush if len(view) < most else heapq.heapreplace)(view, (-d, i))
+        return np.array([i for _, i in view])
 
     def lists_of(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lists that vectors belong on, as positions of vectors and of centroids."""
@@ -115,19 +137,22 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, ratio: fl
 
     ``vectors`` has vec_id and embedding.  Returns query_id, rank (from 1),
     vec_id and score (the distance); ties go to the smaller vec_id.  A larger
-    ``ratio`` searches more lists.  Every usable vector (see ``vectors.usable``)
+    ``ratio`` searches more lists, and an infinite one all of them, which is
+    exact.  Each query gets k neighbours if there are as many other vectors; a
+    row that is given twice is one.  Every usable vector (see ``vectors.usable``)
     is on a list; others neither search nor are found.
     """
     known = usable(vectors)
     # A search shows k vectors at most, so of equal ones the k + 1 with the smallest ids are enough.
     first = Window.partitionBy("embedding").orderBy("vec_id")
-    distinct = known.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1).groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    distinct = known.withColumn("n", F.dense_rank().over(first)).where(F.col("n") <= k + 1).groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
     sample = distinct.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE).toArrow()
     schema = "query_id long, vec_id long, score double"
     if not sample.num_rows:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     heads = matrix(sample["embedding"])
-    graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.build(balanced_centroids(heads, -(-len(heads) // SHARE))))
+    lists = max(-(-len(heads) // SHARE), min(vectors.count() // FULL, len(heads) // LEAST_SHARE))
+    graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.build(balanced_centroids(heads, lists), heads))
     kind = dict(known.dtypes)["embedding"]
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +162,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, ratio: fl
 
     def seek(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [graph.value.search(query, ratio) for query in matrix(batch["embedding"])] if batch.num_rows else []
+            found = [graph.value.search(query, ratio, k + 1) for query in matrix(batch["embedding"])] if batch.num_rows else []
             row = np.repeat(np.arange(len(found)), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array([i for f in found for i in f], pa.int32()), *batch.take(pa.array(row, pa.int64())).columns], ["list", *batch.schema.names])
 

@@ -128,7 +128,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Cut from each text every word in a window that also starts in a document with a smaller doc_id.
 
     Returns the columns of ``docs`` with the shortened ``text``, and n_words and
-    n_removed.  What is left keeps its own white space, and a single space
+    n_removed in place of any that are there.  What is left keeps its own white space, and a single space
     stands for each cut.  Windows are judged on the texts as given.
 
     Null texts stay null and count no words; texts shorter than a window lose
@@ -136,7 +136,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     stay whole.  Rows that share a doc_id never repeat each other.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.drop("id_key", "text_key", "starts", "counts", "n_words", "n_removed")
+    # Columns of these names are put aside, since the steps below have their own.
+    aside = {name: f"given {name}" for name in ("id_key", "text_key", "starts", "counts") if name in docs.columns}
+    docs = docs.drop("n_words", "n_removed").withColumnsRenamed(aside)
     spread = _spread(docs)
     found = _lists(repeated_windows(docs, spread, window))
     schema = spread.drop("id_key", "text_key").schema.add("n_words", "long").add("n_removed", "long")
@@ -158,4 +160,5 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
             new = {"text": pa.array(texts, pa.string()), "n_words": pa.array(words.counts), "n_removed": pa.array(removed)}
             yield pa.RecordBatch.from_arrays([new[n] if n in new else batch[n] for n in schema.names], schema.names)
 
-    return spread.join(found, ["id_key", "text_key"], "left").mapInArrow(cut, schema)
+    left = spread.join(found, ["id_key", "text_key"], "left").mapInArrow(cut, schema)
+    return left.withColumnsRenamed({name: given for given, name in aside.items()})

@@ -98,7 +98,8 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     that is its own).
 
     Rows without a label or a usable vector (see ``vectors.usable``) link with
-    nothing.  Equal vectors are compared once and count as often as they occur.
+    nothing.  Equal vectors are compared once and count as often as they occur,
+    also those of a row that is given twice.
     """
     checkpoint_root(vectors.sparkSession)
     known = usable(vectors, "label").where("label is not null")
@@ -127,7 +128,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     component = F.coalesce("component", "vec_id")
     return (
         vectors.select(F.col("vec_id").cast("long"))
-        .join(copies.join(counts.withColumnRenamed("vec_id", "first"), "first").select("vec_id", "n_links"), "vec_id", "left")
+        .join(copies.join(counts.withColumnRenamed("vec_id", "first"), "first").groupBy("vec_id").agg(F.max("n_links").alias("n_links")), "vec_id", "left")
         .join(connected_components(ties).withColumnRenamed("node", "vec_id"), "vec_id", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
     )
