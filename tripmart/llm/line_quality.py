@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.labels import labelled_sample
+from tripmart.llm.labels import labelled_sample, release_memory
 from tripmart.llm.words import find_words, mix, pieces, spans
 
 #: Labelled documents that the model is fitted on at most.
@@ -201,6 +201,12 @@ def fit(lines: Lines, good: np.ndarray, turns: int = 3, steps: int = 80) -> Line
     return model
 
 
+def _learn(docs: DataFrame, labels: DataFrame) -> LineField:
+    table = labelled_sample(docs, labels, "quality", TRAINING_DOCUMENTS).toArrow().combine_chunks()
+    texts = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
+    return fit(describe_lines(texts), table["quality"].to_numpy() > 0)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score the quality of every whole text of ``docs``, from 0 (bad) to 1 (good).
 
@@ -210,9 +216,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     there.  Null texts and texts without words get the share of good labels.
     Without labelled texts every score is 0.5.
     """
-    table = labelled_sample(docs, labels, "quality", TRAINING_DOCUMENTS).toArrow().combine_chunks()
-    texts = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
-    model = fit(describe_lines(texts), table["quality"].to_numpy() > 0)
+    model = _learn(docs, labels)
+    release_memory()
     docs = docs.drop("score")
     schema = docs.select("*", F.lit(0.5).alias("score")).schema
 

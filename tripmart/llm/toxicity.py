@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.labels import labelled_sample
+from tripmart.llm.labels import labelled_sample, release_memory
 from tripmart.llm.words import find_words, hash_bytes, mix, pieces
 
 #: Names that can stand for one another in a sentence, by kind of group and language.
@@ -145,14 +145,7 @@ def fit(sizes: np.ndarray, features: np.ndarray, toxic: np.ndarray, fairness: fl
     return WordWeights(chosen[at > 0].astype(np.int32), at[at > 0], float(base))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score how toxic every whole text of ``docs`` is, from 0 to 1.
-
-    ``labels`` has doc_id and toxic (1 or 0); the model is fitted on the texts of
-    ``TRAINING_DOCUMENTS`` of them at most, picked by a hash of doc_id.
-    Adds the column ``score`` to ``docs`` and replaces one that is there.  Null
-    and empty texts get the score of a text without any known word.
-    """
+def _learn(docs: DataFrame, labels: DataFrame) -> WordWeights:
     chosen = labelled_sample(docs, labels, "toxic", TRAINING_DOCUMENTS)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +160,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     found = table["features"].combine_chunks()
     sizes = pc.binary_length(found).to_numpy() // 4
     own = np.frombuffer(b"".join(found.to_pylist()), np.int32)
-    model = fit(sizes, own, table["toxic"].to_numpy() > 0)
+    return fit(sizes, own, table["toxic"].to_numpy() > 0)
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score how toxic every whole text of ``docs`` is, from 0 to 1.
+
+    ``labels`` has doc_id and toxic (1 or 0); the model is fitted on the texts of
+    ``TRAINING_DOCUMENTS`` of them at most, picked by a hash of doc_id.
+    Adds the column ``score`` to ``docs`` and replaces one that is there.  Null
+    and empty texts get the score of a text without any known word.
+    """
+    model = _learn(docs, labels)
+    release_memory()
     shared = docs.sparkSession.sparkContext.broadcast(model)  # WEIGHED features at most, and the groups' names
     docs = docs.drop("score")
     schema = docs.select("*", F.lit(0.5).alias("score")).schema
