@@ -67,6 +67,10 @@ class Layout:
     def gold(self) -> str:
         return f"{self.root}/gold"
 
+    @property
+    def releases(self) -> str:
+        return f"{self.root}/releases"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -397,13 +401,15 @@ def preview(spark: SparkSession, gold_path: str, name: str, n: int = 5) -> DataF
 
 
 def refresh_gold_months(
-    spark: SparkSession, silver_path: str, gold_path: str, months: Sequence[str]
+    spark: SparkSession, silver_path: str, gold_path: str, months: Sequence[str], target_path: str | None = None
 ) -> None:
     """Replace the listed months' rows in every gold table from the current silver.
 
     Rows of other months are carried over unchanged.  New gold rows are
-    computed from the listed months of silver only (partition pruning).
+    computed from the listed months of silver only (partition pruning).  With
+    ``target_path`` the tables are written there, and those read stay as they are.
     """
+    target_path = target_path or gold_path
     months = list(months)
     silver = read_by_month(spark, silver_path).where(F.col(MONTH).isin(*months))
     rollup = marts.trip_rollup(silver).checkpoint(eager=True)
@@ -413,7 +419,7 @@ def refresh_gold_months(
         old = read_gold(spark, gold_path, name)
         fresh = marts.gold_from_rollup(rollup, spec, sort=False).select(*old.columns)
         kept = old.where(~F.col(MONTH).isin(*months) | F.col(MONTH).isNull())
-        write_gold(kept.unionByName(fresh).orderBy(*spec.sort_columns()), f"{gold_path}/{name}")
+        write_gold(kept.unionByName(fresh).orderBy(*spec.sort_columns()), f"{target_path}/{name}")
 
     with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
         list(pool.map(refresh, GOLD_TABLES))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.config import GOLD_TABLES, MONTH
 from tripmart.functions.features import TRIP_FEATURES
 from tripmart.operators import marts
-from tripmart.plans import jobs, maintenance
+from tripmart.plans import jobs, maintenance, releases
 from tripmart.plans.folder import (
     ORIGINAL_FEBRUARY,
     REVISED_FEBRUARY,
@@ -199,6 +199,27 @@ def folder_refresh(spark: SparkSession, folder: Folder, months=("2024-01", "2024
     return maintenance.refresh_from_folder(spark, chosen.path, layout, months, chosen.rules)
 
 
+def _arrivals(folder: Folder) -> list[tuple[str, str | None]]:
+    """The deliveries in the order they arrive in, the revised February last, with what each supersedes."""
+    return [*((path, None) for path in delivery_paths(folder)), (table_path(folder, REVISED_FEBRUARY), ORIGINAL_FEBRUARY)]
+
+
+def gated_publish(spark: SparkSession, folder: Folder, max_reject_pct: float = 12) -> DataFrame:
+    """What became of each delivery when only those with few enough rejected rows are published."""
+    layout, rules = _layout(spark, "gated"), selected(folder).rules
+    results = [releases.publish_if_clean(spark, layout, path, old, max_reject_pct, rules) for path, old in _arrivals(folder)]
+    schema = "source_name string, in_rows bigint, rejected_rows bigint, accepted boolean, published_trips bigint"
+    return spark.createDataFrame(results, schema)
+
+
+def gold_as_of(spark: SparkSession, folder: Folder, table: str = "daily_metrics") -> DataFrame:
+    """A gold table as it stood after each load: the deliveries one by one, then the revised February."""
+    layout = _layout(spark, "as-of")
+    for path, old in _arrivals(folder):
+        releases.publish(spark, layout, path, old, selected(folder).rules)
+    return releases.gold_history(spark, layout, table)
+
+
 __all__ = [
     "GOLD_TABLES",
     "bronze_compact",
@@ -206,6 +227,8 @@ __all__ = [
     "bronze_ingest_incremental",
     "bronze_replace_file",
     "folder_refresh",
+    "gated_publish",
+    "gold_as_of",
     "gold_month_refresh",
     "gold_preview",
     "gold_publish",
