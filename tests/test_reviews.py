@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import diff, duck, duck_columns, duck_rows, spark_rows
 from tripmart.operators import reviews as ops
-from tripmart.plans import reviews
+from tripmart.plans import folder, reviews
 from tripmart.plans.reviews_sql import named_sql
 from tripmart.sources.workspace import new_workspace
 
@@ -58,3 +60,36 @@ def test_trips_with_several_fares_go_to_another_table(spark, odd_folder):
     apart = spark.read.parquet(f"{path}/ambiguous")
     assert listed.count() and apart.columns == compared.columns
     assert listed.join(apart, list(ops.TRIP), "semi").isEmpty()
+
+
+def rides_one_by_one(rows, wait, seats):
+    """Trips, rides and saved miles per day, going through each route's trips in order."""
+    days, open_rides = {}, {}
+    for r in sorted(rows, key=lambda r: (r.tpep_pickup_datetime, -r.passenger_count, -r.trip_distance)):
+        route = r.PULocationID, r.DOLocationID
+        ride = open_rides.get(route)
+        late = not ride or r.tpep_pickup_datetime - ride["start"] > dt.timedelta(minutes=wait)
+        if late or ride["passengers"] + r.passenger_count > seats:
+            ride = open_rides[route] = {"start": r.tpep_pickup_datetime, "passengers": 0, "miles": []}
+            days.setdefault(ride["start"].date(), []).append(ride)
+        ride["passengers"] += r.passenger_count
+        ride["miles"].append(Decimal(repr(r.trip_distance)))
+    saved = lambda rides: float(sum(sum(r["miles"]) - max(r["miles"]) for r in rides).quantize(Decimal("0.01"), ROUND_HALF_UP))
+    return {day: (sum(len(r["miles"]) for r in rides), len(rides), saved(rides)) for day, rides in days.items()}
+
+
+@pytest.mark.parametrize("wait, seats", [(5, 6), (12, 4), (0, 6)])
+def test_shared_rides_equal_those_found_one_by_one(spark, small_folder, wait, seats):
+    silver = folder.silver(spark, small_folder, lineage=False).select("tpep_pickup_datetime", "PULocationID", "DOLocationID", "passenger_count", "trip_distance")
+    # Made-up trips on one busy route without a pause, so that rides depend on those long before; some are alike.
+    second = F.make_dt_interval(secs=F.floor(F.col("id") / 2) * 37)
+    busy = spark.range(9000).select(
+        (F.lit("2024-02-01 20:00").cast("timestamp_ntz") + second).alias("tpep_pickup_datetime"),
+        F.lit(1).alias("PULocationID"),
+        F.lit(None).cast("int").alias("DOLocationID"),
+        (1 + F.pmod(F.xxhash64("id"), F.lit(4))).cast("int").alias("passenger_count"),
+        (1 + F.pmod(F.xxhash64("id"), F.lit(700)) / 100).alias("trip_distance"),
+    )
+    trips = silver.unionByName(busy).cache()
+    found = {r.ride_date: (r.total_trips, r.rides, r.saved_miles) for r in ops.shared_rides(trips, wait, seats).collect()}
+    assert found == rides_one_by_one(trips.collect(), wait, seats)

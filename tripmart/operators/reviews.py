@@ -1,4 +1,4 @@
-"""Reviews of trips: overcharged routes, corrected and flat fares, taxis under way, gaps in deliveries, figures to release.
+"""Reviews of trips: overcharged routes, corrected and flat fares, taxis under way or shared, gaps in deliveries, figures to release.
 
 Trips are reduced to counts per distinct value before any ordering, so medians,
 most common values and peaks are exact without gathering a busy route, day or
@@ -8,8 +8,10 @@ month in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -178,3 +180,78 @@ def fare_rates_by_borough(silver: DataFrame, zones: DataFrame) -> DataFrame:
     merged = named.groupBy("borough", MONTH).agg(F.sum("n").alias("total_trips"), *(F.sum(name).alias(name) for name in sums))
     rates = [half_up_ratio("fares", over, 1, 2).alias(f"fare_per_{unit}") for over, unit in (("miles", "mile"), ("minutes", "minute"))]
     return merged.select("borough", MONTH, "total_trips", *rates)
+
+
+def shared_rides(silver: DataFrame, wait: int = 5, seats: int = 6) -> DataFrame:
+    """Rides and miles saved per day if trips on the same route at nearly the same time shared a taxi.
+
+    A trip joins its route's latest ride if it starts within ``wait`` minutes of
+    the ride's first pickup and ``seats`` passengers suffice; otherwise it opens
+    one.  Each trip carries a passenger at least, as in silver, so a ride has
+    ``seats`` trips at most.
+
+    Whether a trip opens a ride depends on all before it on its route, but only
+    through how many trips the ride under way still takes.  So routes are cut
+    into short periods.  Each tells how many trips a ride takes over from it,
+    for every number it may have been left with itself; these small tables are
+    chained along the route, and then all periods are worked through apart.
+    """
+    length = max(wait * 60, 600)
+    second = F.datediff(F.to_date(PICKUP), F.lit(dt.date(1970, 1, 1))).cast("long") * 86400
+    second = second + F.hour(PICKUP) * 3600 + F.minute(PICKUP) * 60 + F.floor(F.second(PICKUP))
+    trips = silver.select(F.struct(*_ROUTE).alias("route"), F.col(PICKUP).alias("at"), "passenger_count", "trip_distance", second.alias("second"))
+    period = F.floor(F.col("second") / length)
+    # A ride can run on into the start of the next period, so trips there are seen by both.
+    seen_by = F.when(F.col("second") - period * length < wait * 60, F.array(period, period - 1)).otherwise(F.array(period))
+    seen = trips.select("*", F.posexplode(seen_by).alias("ahead", "period"))
+
+    order = Window.partitionBy("route", "period").orderBy("at", F.desc("passenger_count"), F.desc("trip_distance"))
+    latest = F.col("at") + F.make_dt_interval(mins=F.lit(wait))
+    joins = [(F.lead("at", k).over(order) <= latest) & (F.sum("passenger_count").over(order.rowsBetween(0, k)) <= seats) for k in range(1, seats)]
+    size = sum((F.coalesce(j, F.lit(False)).cast("int") for j in joins), F.lit(1))
+    miles = F.collect_list("trip_distance").over(order.rowsBetween(0, seats - 1))
+    rides = seen.select("*", F.row_number().over(order).alias("n"), size.alias("size"), miles.alias("miles")).where("ahead = 0")
+
+    sizes = F.transform(F.sort_array(F.collect_list(F.struct("n", "size"))), lambda trip: trip["size"])
+    step = lambda left, size: F.when(left > 0, left - 1).otherwise(size - 1)
+    onward = F.transform(F.sequence(F.lit(0), F.lit(seats - 1)), lambda left: F.aggregate("sizes", left, step))
+    periods = rides.groupBy("route", "period").agg(sizes.alias("sizes")).select("route", "period", onward.alias("onward"))
+    kind = silver.select(F.struct(*_ROUTE).alias("route")).schema["route"].dataType.simpleString()
+    chained = periods.repartition("route").sortWithinPartitions("route", "period")
+    chained = chained.mapInArrow(_taken_over, f"route {kind}, period long, left int")
+
+    ordered = rides.join(chained, ["route", "period"]).select("route", "period", "n", "left", "at", "size", "miles")
+    opened = ordered.repartition("route", "period").sortWithinPartitions("route", "period", "n").mapInArrow(_opening_trips, "at timestamp_ntz, size int, miles array<double>")
+    # All but the longest trip of each ride are saved.
+    saved = F.slice(F.array_sort(F.slice("miles", 1, F.col("size"))), F.lit(1), F.col("size") - 1)
+    parts = opened.select(F.to_date("at").alias("ride_date"), "size", F.posexplode_outer(saved).alias("part", "saved"))
+    first = F.coalesce("part", F.lit(0)) == 0
+    return parts.groupBy("ride_date").agg(
+        F.sum(F.when(first, F.col("size"))).alias("total_trips"), F.count_if(first).alias("rides"), F.coalesce(round2(exact_sum("saved")), F.lit(0.0)).alias("saved_miles")
+    )
+
+
+def _taken_over(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many trips at the start of each period belong to a ride from before; periods come in order, route by route."""
+    before, left = None, 0
+    for batch in batches:
+        out = []
+        for route, period, onward in zip(*(batch[c].to_pylist() for c in ("route", "period", "onward"))):
+            here = (*route.values(), period)
+            left = left if before == (*here[:-1], period - 1) else 0
+            out.append(left)
+            before, left = here, onward[left]
+        yield pa.RecordBatch.from_arrays([batch["route"], batch["period"], pa.array(out, pa.int32())], ["route", "period", "left"])
+
+
+def _opening_trips(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The trips that open a ride; trips come in order, period by period."""
+    left = 0
+    for batch in batches:
+        opens = []
+        for i, (n, taken, size) in enumerate(zip(*(batch[c].to_pylist() for c in ("n", "left", "size")))):
+            left = taken if n == 1 else left
+            if not left:
+                opens.append(i)
+            left = (left or size) - 1
+        yield batch.select(["at", "size", "miles"]).take(pa.array(opens, pa.int64()))

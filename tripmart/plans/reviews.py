@@ -65,3 +65,8 @@ def private_trip_release(spark: SparkSession, folder: Folder, least: int = 10) -
 def fare_per_mile_by_borough(spark: SparkSession, folder: Folder) -> DataFrame:
     """Mean fare per mile and per minute by pickup borough and month."""
     return reviews.fare_rates_by_borough(silver(spark, folder, lineage=False), zones(spark, folder))
+
+
+def ride_sharing_potential(spark: SparkSession, folder: Folder, wait: int = 5, seats: int = 6) -> DataFrame:
+    """Per day, the rides and miles saved if trips on a route within ``wait`` minutes shared a taxi."""
+    return reviews.shared_rides(silver(spark, folder, lineage=False), wait, seats)
