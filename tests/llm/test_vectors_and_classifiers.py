@@ -87,6 +87,18 @@ def test_a_row_given_twice_stays_two_rows(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3)]
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    """Most vectors have two components; three longer ones and two shorter ones find each other too."""
+    most = [(i, [float(i), 1.0], 0) for i in range(20)]
+    others = [(20, [0.0, 0.0, 1.0], 0), (21, [0.0, 0.1, 1.0], 0), (22, [5.0, 0.0, 0.0], 0), (23, [2.0], 0), (24, [3.0], 0), (25, [1.0, 1.0, 1.0, 1.0], None)]
+    table = spark.createDataFrame(most + others, SCHEMA)
+    links = {r.vec_id: (r.n_links, r.component_id) for r in linked_vectors(table).where("vec_id >= 20").collect()}
+    assert links == {20: (1, 20), 21: (1, 20), 22: (0, 22), 23: (1, 23), 24: (1, 23), 25: (0, 25)}
+    found = nearest_vectors(table, F.col("vec_id") >= 19, k=3).orderBy("query_id", "rank").collect()
+    got = {query: [r.vec_id for r in found if r.query_id == query] for query in range(19, 26)}
+    assert got == {19: [18, 17, 16], 20: [21, 22], 21: [20, 22], 22: [20, 21], 23: [24], 24: [23], 25: []}
+
+
 def test_scores_without_labels(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")

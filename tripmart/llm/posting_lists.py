@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -140,19 +141,24 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, ratio: fl
     ``ratio`` searches more lists, and an infinite one all of them, which is
     exact.  Each query gets k neighbours if there are as many other vectors; a
     row that is given twice is one.  Every usable vector (see ``vectors.usable``)
-    is on a list; others neither search nor are found.
+    is on a list; others neither search nor are found.  Vectors of another
+    length than most have lists of their own.
     """
-    known = usable(vectors)
+    found = [_nearest_of_length(known, n, is_query, k, ratio) for known, n in usable(vectors)]
+    none = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, found) if found else none
+
+
+def _nearest_of_length(known: DataFrame, count: int, is_query: Column, k: int, ratio: float) -> DataFrame:
+    """The neighbours of ``count`` usable vectors of equal length among each other."""
     # A search shows k vectors at most, so of equal ones the k + 1 with the smallest ids are enough.
     first = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = known.withColumn("n", F.dense_rank().over(first)).where(F.col("n") <= k + 1).groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
     sample = distinct.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE).toArrow()
     schema = "query_id long, vec_id long, score double"
-    if not sample.num_rows:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     heads = matrix(sample["embedding"])
-    lists = max(-(-len(heads) // SHARE), min(vectors.count() // FULL, len(heads) // LEAST_SHARE))
-    graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.build(balanced_centroids(heads, lists), heads))
+    lists = max(-(-len(heads) // SHARE), min(count // FULL, len(heads) // LEAST_SHARE))
+    graph = known.sparkSession.sparkContext.broadcast(CentroidGraph.build(balanced_centroids(heads, lists), heads))
     kind = dict(known.dtypes)["embedding"]
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ are joined in blocks, so a task's share is bounded.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -89,25 +90,18 @@ def _join_block(table: pa.Table, least: float) -> pa.Table:
     )
 
 
-def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
-    """Link vectors of the same label whose cosine is ``least`` or more, and group them.
+def _distinct(known: DataFrame) -> DataFrame:
+    """Each label's different vectors, with the smallest vec_id and the number of their copies."""
+    return known.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
 
-    ``vectors`` has vec_id, embedding and label.  Returns a row for each row:
-    vec_id, n_links (other vectors linked to it), component_id (the smallest
-    vec_id that can be reached over links, itself included) and kept (whether
-    that is its own).
 
-    Rows without a label or a usable vector (see ``vectors.usable``) link with
-    nothing.  Equal vectors are compared once and count as often as they occur,
-    also those of a row that is given twice.
-    """
-    checkpoint_root(vectors.sparkSession)
-    known = usable(vectors, "label").where("label is not null")
-    distinct = known.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+def _join_cells(distinct: DataFrame, least: float) -> DataFrame:
+    """Link counts of different vectors of equal length, and what ties linked ones together, block by block."""
+    links = "vec_id long, links long, tied_to long"
     sizes = distinct.groupBy("label").agg(F.least(F.ceil(F.count("*") / BLOCK), F.lit(PIVOTS)).cast("int").alias("cells"))
     sample = distinct.select("embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()
     if not sample.num_rows:
-        return vectors.select(F.col("vec_id").cast("long"), F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
+        return distinct.sparkSession.createDataFrame([], links)
     pivots = spread_pivots(_unit(matrix(sample["embedding"])), PIVOTS)
     sent = _to_cells(distinct.join(sizes, "label"), pivots, float(np.sqrt(2 - 2 * least)))
     cell = ["label", "cell"]
@@ -116,12 +110,34 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     own, all_of = (lambda n: F.array(F.pmod("hash", n).cast("int"))), (lambda n: F.sequence(F.lit(0), F.col(n) - 1))
     seekers = sent.select("*", F.lit(False).alias("target"), F.explode(own("rows")).alias("one")).select("*", F.explode(all_of("targets")).alias("two"))
     targets = sent.where("home").select("*", F.lit(True).alias("target"), F.explode(all_of("rows")).alias("one")).select("*", F.explode(own("targets")).alias("two"))
-    joined = (
+    return (
         seekers.unionByName(targets)
         .groupBy(*cell, "one", "two")
-        .applyInArrow(lambda table: _join_block(table, least), "vec_id long, links long, tied_to long")
+        .applyInArrow(lambda table: _join_block(table, least), links)
         .checkpoint()
     )
+
+
+def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
+    """Link vectors of the same label whose cosine is ``least`` or more, and group them.
+
+    ``vectors`` has vec_id, embedding and label.  Returns a row for each row:
+    vec_id, n_links (other vectors linked to it), component_id (the smallest
+    vec_id that can be reached over links, itself included) and kept (whether
+    that is its own).
+
+    Rows without a label or a usable vector (see ``vectors.usable``) link with
+    nothing, and vectors only with those of equal length.  Equal vectors are
+    compared once and count as often as they occur, also those of a row that is
+    given twice.
+    """
+    checkpoint_root(vectors.sparkSession)
+    of_lengths = [known.where("label is not null") for known, _ in usable(vectors, "label")]
+    if not of_lengths:
+        return vectors.select(F.col("vec_id").cast("long"), F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
+    known = reduce(DataFrame.unionByName, of_lengths)
+    distinct = _distinct(known)
+    joined = reduce(DataFrame.unionByName, [_join_cells(_distinct(rows), least) for rows in of_lengths])
     counts = joined.groupBy("vec_id").agg((F.sum("links") - 1).alias("n_links"))
     copies = known.join(distinct.select("label", "embedding", F.col("vec_id").alias("first")), ["label", "embedding"]).select("vec_id", "first")
     ties = joined.select(F.col("vec_id").alias("a"), F.col("tied_to").alias("b")).unionByName(copies.select(F.col("vec_id").alias("a"), F.col("first").alias("b")))

@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(vectors: DataFrame, *columns: str) -> DataFrame:
-    """vec_id, embedding and ``columns`` of the rows whose vectors can be compared.
+def usable(vectors: DataFrame, *columns: str) -> list[tuple[DataFrame, int]]:
+    """vec_id, embedding and ``columns`` of the rows whose vectors can be compared, with their number.
 
-    Left out are vectors that are null, empty, zero or hold a null or a
-    non-finite component, those of another length than most, and rows without a
+    Only vectors of equal length can, so each length has a table of its own;
+    the most common one comes first.  Left out are vectors that are null,
+    empty, zero or hold a null or a non-finite component, and rows without a
     vec_id.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", *columns).where("vec_id is not null").where(finite & F.exists("embedding", lambda x: x != 0))
-    lengths = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("embedding") == (lengths["length"] if lengths else 0))
+    lengths = rows.groupBy(F.size("embedding").alias("length")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "length").collect()
+    return [(rows.where(F.size("embedding") == length), n) for length, n in lengths]
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
