@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
+from tripmart.llm.frequent_keys import parts_of
 from tripmart.llm.superminhash import bands, signatures
 from tripmart.llm.words import find_words, pieces, shingles, spans
 from tripmart.sources.workspace import checkpoint_root
@@ -144,15 +145,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     signed = shingle_signatures(docs, size).checkpoint()
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     found = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    ends = found.groupBy("band", "key").agg(F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("one"), F.max_by("doc_id", F.xxhash64("doc_id", "band")).alias("two"))
-    members = found.join(ends.where("one <> two"), ["band", "key"]).checkpoint()
+    ends = found.groupBy("band", "key").agg(F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("one"), F.max_by("doc_id", F.xxhash64("doc_id", "band")).alias("two"), F.count("*").alias("n"))
+    ends = ends.where("one <> two").checkpoint()
+    members = parts_of(ends, ["band", "key"]).join(found, ends.drop("n")).checkpoint()
     some = members.select("doc_id").distinct()
     sets = shingle_sets(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(some, "doc_id"), size).dropDuplicates(["doc_id"]).checkpoint()
     pairs = members.select(F.col("doc_id").alias("a"), F.explode(F.array("one", "two")).alias("b")).where("a <> b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = _confirmed(pairs, sets, percent).checkpoint()
     rest = _links_of_the_rest(members.select("band", "key", "doc_id"), connected_components(links), sets, percent)
-    copies = signed.join(classes.select("set_key", F.col("doc_id").alias("b")), "set_key").select(F.col("doc_id").alias("a"), "b").where("a <> b")
+    several = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").checkpoint()
+    copies = parts_of(several, ["set_key"]).join(signed.select("doc_id", "set_key"), several.drop("n")).select(F.col("doc_id").alias("a"), "b").where("a <> b")
     grouped = connected_components(links.unionByName(rest).unionByName(copies))
     component = F.coalesce("component", "doc_id")
     return signed.join(grouped, F.col("doc_id") == F.col("node"), "left").select(

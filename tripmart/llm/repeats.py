@@ -12,6 +12,9 @@ over which a seed stays the same is the seed's surroundings.
    to both sides: their windows meet one by one.  Only the first document of
    each stretch takes part, since it stands for all others with that stretch.
 3. Windows found either way join into maximal repeats.
+
+Stretches, seeds and windows that very many documents share are dealt out over
+several tasks (see ``frequent_keys``).
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.frequent_keys import parts_of, stored
 from tripmart.llm.words import find_words, pieces, spans
 from tripmart.sources.workspace import checkpoint_root
 
@@ -113,14 +117,15 @@ def repeated_windows(docs: DataFrame, spread: DataFrame, window: int = 50) -> Da
     how many repeat from there on.
     """
     known = docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")).alias("text_key"), F.col("text").cast("string")).where("doc_id is not null")
-    stretches = seeded_stretches(known, window)
-    first = stretches.groupBy("seed", "stretch").agg(F.min("doc_id").alias("first"))
-    shared = first.groupBy("seed").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low <> high").select("seed", F.lit(True).alias("shared"))
-    placed = stretches.join(first.join(shared, "seed", "left"), ["seed", "stretch"]).where("first < doc_id or shared")
+    stretches = stored(seeded_stretches(known, window), "stretches")
+    first = stored(stretches.groupBy("seed", "stretch").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "first-stretches")
+    seeds = first.groupBy("seed").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count("*").alias("n")).where("low <> high").select("seed", "n").checkpoint()
+    marked = parts_of(seeds, ["seed"]).join(first, seeds.select("seed", F.lit(True).alias("shared")), "left").where("n > 1 or shared").drop("n")
+    placed = parts_of(first, ["seed", "stretch"]).join(stretches, marked).where("first < doc_id or shared")
     placed = placed.select("doc_id", "text_key", "start", "windows", (F.col("first") < F.col("doc_id")).alias("whole")).checkpoint()
     windows = _windows(spread.select("doc_id", "id_key", "text_key", "text").join(_lists(placed.where("not whole")), ["id_key", "text_key"]), window)
-    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last").drop("last")
-    single = windows.join(earliest, "window").where("first < doc_id").select("doc_id", "text_key", "start", F.lit(1).alias("windows"))
+    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("first <> last").checkpoint()
+    single = parts_of(earliest, ["window"]).join(windows, earliest.select("window", "first")).where("first < doc_id").select("doc_id", "text_key", "start", F.lit(1).alias("windows"))
     return placed.where("whole").drop("whole").unionByName(single)
 
 
