@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.frequent_keys import parts_of
 from tripmart.sources.workspace import checkpoint_root
 
 
-def _lowest(links: DataFrame, low: Column) -> DataFrame:
-    """The smallest node that each node may link to, and its number of links."""
-    return links.groupBy("node").agg(low.alias("low"), F.count("*").alias("n")).checkpoint()
-
-
 def _stars(links: DataFrame) -> DataFrame:
     """One large-star and one small-star step over links from ``node`` to a smaller ``least``."""
     both = links.unionByName(links.select(F.col("least").alias("node"), F.col("node").alias("least")))
-    lowest = _lowest(both, F.least(F.min("least"), F.first("node")))
-    large = parts_of(lowest, ["node"]).join(both, lowest.drop("n")).where("least > node").select(F.col("least").alias("node"), F.col("low").alias("least")).distinct().checkpoint()
-    lowest = _lowest(large, F.min("least"))
-    several = lowest.where("n > 1")
-    moved = parts_of(several, ["node"]).join(large, several.drop("n")).where("least > low").select(F.col("least").alias("node"), F.col("low").alias("least"))
-    return moved.unionByName(lowest.select("node", F.col("low").alias("least"))).distinct()
+    parts = parts_of(both.groupBy("node").agg(F.count("*").alias("n")), ["node"])  # no node has more links after the first step
+    lowest = both.groupBy("node").agg(F.least(F.min("least"), F.first("node")).alias("low"))
+    large = parts.join(both, lowest).where("least > node").select(F.col("least").alias("node"), F.col("low").alias("least")).distinct()
+    lowest = large.groupBy("node").agg(F.min("least").alias("low"))
+    moved = parts.join(large, lowest).where("least > low").select(F.col("least").alias("node"), F.col("low").alias("least"))
+    return moved.unionByName(lowest.withColumnRenamed("low", "least")).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
