@@ -13,7 +13,7 @@ from tripmart.functions.features import TRIP_FEATURES
 from tripmart.operators import quality
 from tripmart.operators.ingest import stamp
 from tripmart.plans import folder, jobs, maintenance
-from tripmart.sources.raw import RAW_SCHEMA, SchemaError, read_deliveries
+from tripmart.sources.raw import RAW_SCHEMA, SchemaError, read_deliveries, source_name
 from tripmart.sources.tables import hidden_deliveries, month_files, read_by_month, read_gold
 from tripmart.sources.workspace import new_workspace
 from tripmart.streaming import pipelines
@@ -163,3 +163,19 @@ def test_streamed_tables_follow_a_revision(spark, paths, corrected):
         assert bag(read_by_month(spark, layout.bronze), RAW) == bag(corrected, RAW)
         assert bag(read_by_month(spark, layout.silver), [*RAW, *TRIP_FEATURES]) == bag(quality.clean(corrected), [*RAW, *TRIP_FEATURES])
         assert [hidden_deliveries(spark, t) for t in tables] == [{folder.ORIGINAL_FEBRUARY}] * 2
+
+
+def test_delivery_names_are_cut_without_regular_expressions(spark):
+    names = {
+        "file:/raw/yellow_2024_02.parquet": "yellow_2024_02",
+        "file:/raw/yellow_2024_02.parquet/part-0.parquet": "yellow_2024_02",
+        "file:/old.parquets/a.b.parquet": "a.b",
+        "file:/raw/yellow_2024_02": "yellow_2024_02",
+        "yellow_2024_02.parquet": "yellow_2024_02",
+        None: None,
+    }
+    name = source_name("path")
+    rows = spark.createDataFrame([(path,) for path in names], "path string")
+    assert dict(rows.select("path", name).collect()) == names
+    # Every row of a table is asked for its delivery, and searching long paths takes longer than reading them.
+    assert "regexp" not in str(name).lower()
