@@ -14,7 +14,7 @@ from tripmart.operators import marts, quality
 from tripmart.operators.ingest import stamp
 from tripmart.plans import folder, jobs, warehouse
 from tripmart.sources.raw import RAW_SCHEMA, read_unified
-from tripmart.sources.tables import read_by_month, read_gold, write_by_month, write_gold
+from tripmart.sources.tables import read_by_month, read_gold, replace_months, write_by_month, write_gold
 from tripmart.sources.workspace import new_workspace
 
 RAW = [f.name for f in RAW_SCHEMA.fields]
@@ -340,3 +340,16 @@ def test_rebuilt_ledger_matches_bronze(spark, tiny_folder):
     assert jobs.read_ledger(spark, layout.bronze) is None
     ledger = jobs.rebuild_ledger(spark, layout.bronze)
     assert ledger.agg(F.sum("n_rows")).first()[0] == read_by_month(spark, layout.bronze).count()
+
+
+@pytest.mark.parametrize("write", [write_by_month, replace_months])
+def test_tasks_write_by_month_without_sorting_their_rows(spark, write):
+    path = new_workspace(spark, "test-unsorted")
+    rows = spark.sql("SELECT id, IF(id % 2 = 0, '2024-01', '2024-02') AS pickup_month FROM range(6)")
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    write(rows, path)
+    assert bag(read_by_month(spark, path), rows.columns) == bag(rows, rows.columns)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW by_month USING parquet OPTIONS (path '{path}')")
+    plan = spark.sql("EXPLAIN INSERT INTO by_month SELECT id, CAST(id AS string) FROM range(6)").first()[0]
+    spark.catalog.dropTempView("by_month")
+    assert "WriteFiles" in plan and "Sort" not in plan

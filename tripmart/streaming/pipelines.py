@@ -27,7 +27,7 @@ from tripmart.functions.features import TRIP_FEATURES, month_key
 from tripmart.operators import marts, quality
 from tripmart.operators.ingest import delivery_uri, stamp
 from tripmart.sources.raw import SchemaError, missing_required, require_columns
-from tripmart.sources.tables import mark_streamed
+from tripmart.sources.tables import keep_months_open, mark_streamed
 from tripmart.streaming.sinks import update_log_writer
 
 
@@ -93,6 +93,7 @@ def ingest_stream(
     a file share it.
     """
     check_landed_files(spark, landing)
+    keep_months_open(spark)
     raw = raw_stream(spark, landing, schema, files_per_batch)
     stamped = stamp(raw, source_file=delivery_uri(raw))
     writer = (
@@ -122,6 +123,7 @@ def refine_stream(
     (``observedMetrics["silver_batch_in"]`` and ``observedMetrics["silver_batch_kept"]``).
     """
     mark_streamed(spark, bronze_path)
+    keep_months_open(spark)
     reader = spark.readStream.schema(bronze_schema).option("basePath", bronze_path)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
