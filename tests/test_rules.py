@@ -9,6 +9,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmart.operators import quality
 from tripmart.operators.ingest import stamp
@@ -91,7 +92,7 @@ def bronze(spark):
     names = [f.name for f in RAW_SCHEMA.fields]
     rows = [tuple({**BASE, **changes}[n] for n in names) + (case,) for case, changes, _ in CASES]
     rows.append(rows[0][:-1] + ("base copy",))
-    schema = RAW_SCHEMA.add("case", "string")
+    schema = StructType([*RAW_SCHEMA.fields, StructField("case", StringType())])
     df = spark.createDataFrame(rows, schema)
     return stamp(df, source_file=F.lit("file:/made-up/yellow_2024_01.parquet"))
 
