@@ -80,6 +80,24 @@ def test_appends_and_edits_match_a_new_start(encoder):
     assert max(sought) < len(grown.data) / 4  # the rest was kept
 
 
+def test_matches_in_order_seek_tokens_only_after_a_shared_beginning(encoder, library):
+    tokens = bt.PrefixTokens(encoder.merges)
+    sought = []
+    for word in ("unbelievable", "unbelievably", "unbelieving", "unbelieving", "un"):
+        sought.append(tokens.turn_to(word.encode()))
+        assert tokens.ids() == library.encode_ordinary(word)
+    assert sought == [12, 1, 3, 0, 0]
+
+
+def test_texts_encoded_together_match_the_library(ranks, texts, library, monkeypatch):
+    """Also when there are more matches than are remembered."""
+    monkeypatch.setattr(bt, "KNOWN", 30)
+    encoder, own = bt.TextEncoder(bt.parse_ranks(ranks), bt.stand_ins()), [text or "" for text in texts]
+    for start in range(0, len(own), 9):
+        ids = encoder.encode_all(own[start : start + 9])
+        assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [library.encode_ordinary(t) for t in own[start : start + 9]]
+
+
 def test_revised_texts_match_a_new_encoding(spark, texts, ranks):
     draw, rows = random.Random(2), []
     for i, text in enumerate(texts):

@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from array import array
 from base64 import b64decode
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from os.path import commonprefix
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -42,14 +42,12 @@ class Merges:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks, self.bytes = ranks, {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        self.beginnings = {token[:end] for token in ranks for end in range(len(token) + 1)}
+        self.endings: dict[bytes, tuple[bytes, tuple[tuple[int, int], ...]]] = {}
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.followed: dict[tuple[int, int], bool] = {}
-        lengths = defaultdict(set)
-        for token in ranks:
-            if len(token) > 2:
-                lengths[token[-3:]].add(len(token))
-        #: Lengths of the tokens that end with these three bytes, longest first.
-        self.lengths = {ending: sorted(own, reverse=True) for ending, own in lengths.items()}
+        #: Whether two tokens may be neighbours, by the left one's number times ``many`` plus the right one's.
+        self.followed: dict[int, bool] = {}
+        self.many = max(ranks.values()) + 1
 
     def merged_from(self, token: int) -> tuple[int, int] | None:
         """The two tokens that merge into this one; None for single bytes and tokens that merging never makes."""
@@ -63,13 +61,29 @@ class Merges:
             self.halves[token] = (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
         return self.halves[token]
 
+    def ending(self, seen: bytes) -> tuple[bytes, tuple[tuple[int, int], ...]]:
+        """The longest end of some bytes that begins a token, and the length and number of each token they end with, longest first.
+
+        No token that ends here or further on reaches back beyond that end, so with the next byte it is all that has to be looked at.
+        """
+        if seen not in self.endings:
+            if len(self.endings) > 4 * KNOWN:
+                self.endings.clear()
+            start = next(at for at in range(len(seen) + 1) if seen[at:] in self.beginnings)
+            if start:
+                self.endings[seen] = self.ending(seen[start:])
+            else:
+                tokens = [(len(seen) - at, self.ranks[seen[at:]]) for at in range(len(seen)) if seen[at:] in self.ranks]
+                self.endings[seen] = seen, tuple((length, token) for length, token in tokens if length == 1 or self.merged_from(token))
+        return self.endings[seen]
+
     def follows(self, left: int, right: int) -> bool:
         """Whether merging leaves two tokens side by side, rather than joining bytes across their border.
 
         Merging is played backwards: of the tokens at the border the younger one is taken apart,
         and each pair that once met there must have been too late to merge.
         """
-        pair = left, right
+        pair = left * self.many + right
         if pair not in self.followed:
             if len(self.followed) > 4 * KNOWN:
                 self.followed.clear()
@@ -97,20 +111,40 @@ class PrefixTokens:
         self.merges, self.data, self.last = merges, b"", array("I")
         self.append(data)
 
-    def _find(self, end: int) -> int:
-        """The last token of the prefix of ``end`` bytes, given those of all shorter ones."""
-        merges, data = self.merges, self.data
-        for length in (*merges.lengths.get(data[max(end - 3, 0) : end], ()), 2, 1):
-            token = merges.ranks.get(data[end - length : end]) if length <= end else None
-            if token is not None and (length == 1 or merges.merged_from(token)) and (length == end or merges.follows(self.last[end - length - 1], token)):
-                return token
-        raise ValueError(f"no token ends with byte {data[end - 1]}")
+    def _seek(self) -> Iterator[int]:
+        """Note the last token of each prefix that has none yet, from the shortest on, and yield it."""
+        merges, data, last = self.merges, self.data, self.last
+        endings, followed, many = merges.endings, merges.followed, merges.many
+        seen = data[max(len(last) - merges.longest, 0) : len(last)]
+        while seen not in merges.beginnings:
+            seen = seen[1:]
+        for end in range(len(last) + 1, len(data) + 1):
+            seen += data[end - 1 : end]
+            seen, tokens = endings.get(seen) or merges.ending(seen)
+            for length, token in tokens:
+                if length == end:
+                    break
+                left = last[end - length - 1]
+                valid = followed.get(left * many + token)
+                if valid or valid is None and merges.follows(left, token):
+                    break
+            else:
+                raise ValueError(f"no token ends with byte {data[end - 1]}")
+            last.append(token)
+            yield token
 
     def append(self, more: bytes) -> None:
         """Add bytes; the tokens noted so far stay."""
         self.data += more
-        for end in range(len(self.last) + 1, len(self.data) + 1):
-            self.last.append(self._find(end))
+        for _ in self._seek():
+            pass
+
+    def turn_to(self, data: bytes) -> int:
+        """Take on other bytes, keeping the tokens of the prefixes that both have; returns for how many a token was sought."""
+        del self.last[len(commonprefix([self.data, data])) :]
+        kept, self.data = len(self.last), data
+        self.append(b"")
+        return len(data) - kept
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Put other bytes in place of those from ``start`` to ``end``; returns for how many prefixes a token was sought."""
@@ -118,10 +152,10 @@ class PrefixTokens:
         self.data, self.last = self.data[:start] + new + self.data[end:], old[:start]
         same = 0
         # A token depends on those that end up to the longest token's length before it.
-        while len(self.last) < len(self.data) and same < self.merges.longest:
-            at = len(self.last)
-            self.last.append(self._find(at + 1))
-            same = same + 1 if at - shift >= end and self.last[at] == old[at - shift] else 0
+        for at, token in enumerate(self._seek(), start):
+            same = same + 1 if at - shift >= end and token == old[at - shift] else 0
+            if same == self.merges.longest:
+                break
         sought = len(self.last) - start
         self.last.extend(old[len(self.last) - shift :])
         return sought
@@ -164,9 +198,12 @@ class TextEncoder(dict):
         super().__init__()
         self.merges, self.pattern = Merges(ranks), regex.compile(pattern)
         self.others, self.table = set(others), str.maketrans(others)
+        self.tokens = PrefixTokens(self.merges)
 
     def __missing__(self, match: str) -> bytes:
-        ids = np.array(PrefixTokens(self.merges, match.encode()).ids(), "<u4").tobytes()
+        self.tokens.turn_to(match.encode())
+        ids = self.tokens.ids()
+        ids = pack(f"<{len(ids)}I", *ids)
         if len(match) <= SHORT:
             if len(self) >= KNOWN:
                 self.clear()
@@ -181,6 +218,19 @@ class TextEncoder(dict):
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.matches(text)))
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Encode several texts, their new matches in order of the alphabet: each then keeps the tokens of its beginning from the one before."""
+        split = [list(self.matches(text)) if len(text) < SPLIT_AT_ONCE else [] for text in texts]
+        met = set().union(*split)
+        new = met.difference(self)
+        if len(self) + len(new) > KNOWN:
+            kept = {match: self[match] for match in met - new}
+            self.clear()
+            self.update(kept)
+        for match in sorted(match for match in new if len(match) <= SHORT):
+            self[match]
+        return [b"".join(map(self.__getitem__, matches)) if matches else self.encode(text) for text, matches in zip(texts, split)]
+
     def revise(self, old: str, ids: bytes, new: str) -> bytes:
         """The ids of ``new``, given those of a similar text: only what lies between the nearest breaks around the edit is encoded."""
         same = len(commonprefix([old, new]))
@@ -219,7 +269,7 @@ def encode_bytes(docs: DataFrame, ranks: bytes, pattern: str = SPLIT) -> DataFra
     empty texts have no ids.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return _encoding(texts, lambda encoder, batch: [encoder.encode(text) for text in batch["text"].to_pylist()], ranks, pattern)
+    return _encoding(texts, lambda encoder, batch: encoder.encode_all(batch["text"].to_pylist()), ranks, pattern)
 
 
 def revise_bytes(edited: DataFrame, ranks: bytes) -> DataFrame:
