@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tripmart.config import GOLD_TABLES, MONTH
@@ -353,3 +354,22 @@ def test_tasks_write_by_month_without_sorting_their_rows(spark, write):
     plan = spark.sql("EXPLAIN INSERT INTO by_month SELECT id, CAST(id AS string) FROM range(6)").first()[0]
     spark.catalog.dropTempView("by_month")
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        warehouse.gated_publish,
+    ],
+)
+def test_runs_keep_months_open_while_they_write(spark, tiny_folder, monkeypatch, run):
+    partition_by, open_files = DataFrameWriter.partitionBy, []
+
+    def noted(writer, *columns):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noted)
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    run(spark, tiny_folder)
+    assert open_files and min(open_files) > 0
