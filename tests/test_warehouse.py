@@ -359,6 +359,7 @@ def test_tasks_write_by_month_without_sorting_their_rows(spark, write):
 @pytest.mark.parametrize(
     "run",
     [
+        warehouse.bronze_ingest,
         warehouse.bronze_compact,
         warehouse.gated_publish,
     ],
