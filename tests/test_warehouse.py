@@ -360,6 +360,7 @@ def test_tasks_write_by_month_without_sorting_their_rows(spark, write):
     "run",
     [
         warehouse.bronze_ingest,
+        warehouse.partitioned_roundtrip,
         warehouse.bronze_compact,
         warehouse.gated_publish,
     ],
